@@ -202,11 +202,13 @@ def amount_bucket() -> Column:
              .otherwise(F.lit("50k+")))
 
 
-def enriched_deals(staged: DataFrame, as_of: dt.date | str | Column = REPORT_DATE) -> DataFrame:
+def enriched_deals(staged: DataFrame, as_of: dt.date | str | Column = REPORT_DATE, carry: tuple[str, ...] = ()) -> DataFrame:
     """Statuses, amounts, completeness flags, calendar keys and ages per deal.
 
     Carries 52 staged columns and derives 16; no row is filtered, archived
-    deals included.  ``as_of`` is the date ages are measured to.
+    deals included.  ``as_of`` is the date ages are measured to; ``carry``
+    names extra staged columns to keep at the end.  Every column is a
+    function of its own row, so this also runs on a stream.
     """
     today = _lit_date(as_of)
     created_date = utc_date("created_at")
@@ -244,6 +246,7 @@ def enriched_deals(staged: DataFrame, as_of: dt.date | str | Column = REPORT_DAT
         "analytics_source", "analytics_source_data_1", "analytics_source_data_2",
         "analytics_latest_source", "analytics_latest_source_data_1", "analytics_latest_source_data_2",
         "airbyte_extracted_at",
+        *carry,
     )
 
 

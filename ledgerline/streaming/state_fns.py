@@ -1,0 +1,149 @@
+"""Per-key state functions of the streaming jobs.
+
+They run in Python workers inside ``applyInPandasWithState`` and depend only
+on the standard library, pandas and PySpark, so they are shipped to the
+workers by value and need no installed package there.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
+
+FEED_PRIORITIES = (1, 2)
+
+DECISION_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("source_name", T.StringType()),
+    T.StructField("attempted_source", T.StringType()),
+    T.StructField("priority", T.IntegerType()),
+    T.StructField("fetched_micros", T.LongType()),
+    T.StructField("started_micros", T.LongType()),
+    T.StructField("completed_micros", T.LongType()),
+    T.StructField("products_json", T.StringType()),
+    T.StructField("error", T.StringType()),
+])
+FEED_STATE = T.StructType([T.StructField("rows", T.StringType()), T.StructField("emitted", T.BooleanType())])
+
+
+def _decide(rows: list[dict], priorities: tuple[int, ...]) -> dict | None:
+    """The outcome of a batch once it is known, else None (still waiting).
+
+    Sources are tried in priority order: the first valid one wins as soon as
+    every source before it has been seen and failed; a batch fails once all
+    sources are seen and none is valid.
+    """
+    by_priority: dict[int, list[dict]] = {}
+    for r in rows:
+        by_priority.setdefault(int(r["priority"]), []).append(r)
+    order = sorted(set(priorities) | set(by_priority))
+    started = min(r["fetched"] for r in rows)
+    for p in order:
+        seen = by_priority.get(p)
+        if not seen:
+            return None
+        valid = [r for r in seen if r["valid"]]
+        if valid:
+            best = valid[0]
+            return {"status": "success", "source_name": best["source_name"], "attempted_source": best["source_name"],
+                    "priority": p, "fetched_micros": best["fetched"], "started_micros": started,
+                    "completed_micros": best["fetched"], "products_json": best["products"], "error": None}
+    last = max(rows, key=lambda r: (int(r["priority"]), r["fetched"]))
+    return {"status": "failed", "source_name": None, "attempted_source": last["source_name"], "priority": None,
+            "fetched_micros": None, "started_micros": started, "completed_micros": last["fetched"],
+            "products_json": None, "error": last["error"]}
+
+
+def feed_state_fn(priorities: tuple[int, ...]):
+    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (batch_id,) = key
+        if state.exists:
+            rows_json, emitted = state.get
+        else:
+            rows_json, emitted = "[]", False
+        if emitted:
+            for _ in batches:
+                pass
+            return
+        rows = json.loads(rows_json)
+        for pdf in batches:
+            for r in pdf.itertuples(index=False):
+                rows.append({"priority": int(r.priority), "source_name": r.source_name, "valid": bool(r.valid),
+                             "fetched": int(r.fetched_micros), "products": r.products_json, "error": r.error})
+        outcome = _decide(rows, priorities)
+        if outcome is None:
+            state.update((json.dumps(rows), False))
+            return
+        state.update(("[]", True))
+        yield pd.DataFrame([{"batch_id": int(batch_id), **outcome}])
+    return step
+
+
+COUNT_PARTS = ["deals", "open", "closed", "won", "lost", "other", "nonzero", "aged", "contacted"]
+AMOUNT_PARTS = ["effective", "weighted", "nonzero_sum"]
+DAY_PARTS = ["age_sum", "contact_sum"]
+
+CONTRIBUTION_SCHEMA = T.StructType(
+    [T.StructField("deal_id", T.StringType()), T.StructField("sign", T.IntegerType()),
+     T.StructField("month_day", T.IntegerType())]
+    + [T.StructField(p, T.IntegerType()) for p in COUNT_PARTS]
+    + [T.StructField(a, T.StringType()) for a in AMOUNT_PARTS]
+    + [T.StructField(d, T.LongType()) for d in DAY_PARTS]
+)
+DEAL_STATE = T.StructType([
+    T.StructField("extracted", T.LongType()), T.StructField("updated", T.LongType()),
+    T.StructField("modified", T.LongType()), T.StructField("raw_id", T.StringType()),
+    T.StructField("contribution", T.StringType()),
+])
+
+_NULL_TIME = -(2 ** 63)
+
+
+def _rank_key(r) -> tuple:
+    """Sort key where larger means newer: extraction, update, modification; then smaller record id."""
+    def t(v):
+        return _NULL_TIME if v is None or pd.isna(v) else int(v)
+    raw = r["raw_id"] or ""
+    # Negated code points with a closing sentinel rank a prefix above its extensions.
+    return (t(r["extracted"]), t(r["updated"]), t(r["modified"]), tuple(-ord(ch) for ch in raw) + (1,))
+
+
+def deal_state_fn():
+    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (deal_id,) = key
+        best = None
+        for pdf in batches:
+            for r in pdf.to_dict("records"):
+                if best is None or _rank_key(r) > _rank_key(best):
+                    best = r
+        if best is None:
+            return
+        old = None
+        if state.exists:
+            extracted, updated, modified, raw_id, contribution = state.get
+            old = {"extracted": extracted, "updated": updated, "modified": modified, "raw_id": raw_id,
+                   "contribution": contribution}
+            if _rank_key(best) <= _rank_key(old):
+                return
+        contribution = json.dumps({k: (None if pd.isna(best[k]) else (int(best[k]) if k in COUNT_PARTS or k in DAY_PARTS
+                                                                         or k == "month_day" else best[k]))
+                                   for k in ["month_day"] + COUNT_PARTS + AMOUNT_PARTS + DAY_PARTS})
+        out = []
+        if old is not None:
+            out.append({"deal_id": deal_id, "sign": -1, **json.loads(old["contribution"])})
+        out.append({"deal_id": deal_id, "sign": 1, **json.loads(contribution)})
+        state.update((_none_int(best["extracted"]), _none_int(best["updated"]), _none_int(best["modified"]),
+                      best["raw_id"], contribution))
+        yield pd.DataFrame(out, columns=[f.name for f in CONTRIBUTION_SCHEMA.fields])
+    return step
+
+
+def _none_int(v):
+    return None if v is None or pd.isna(v) else int(v)
+
+
