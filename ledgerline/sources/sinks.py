@@ -38,15 +38,20 @@ def write_partitioned(
     partition_by: Sequence[str],
     cluster_by: Sequence[str] = (),
     dynamic: bool = True,
+    shuffle_by: Sequence[str] | None = None,
 ) -> None:
     """Store a table partitioned by ``partition_by`` and sorted by ``cluster_by``.
 
-    Rows are shuffled on the partition columns first, so each output
-    partition is written by one task as few files.  With ``dynamic`` only the
-    partitions present in ``df`` are replaced; all others stay as they are.
-    An empty ``df`` leaves the target untouched.
+    By default rows are shuffled on the partition columns first, so each
+    output partition is written by one task as few files; that suits many
+    small partitions (months, batches).  When one write fills a single
+    partition (a history version, a micro-batch), pass ``shuffle_by`` with a
+    high-cardinality key so many tasks write it in parallel.  With
+    ``dynamic`` only the partitions present in ``df`` are replaced; all
+    others stay as they are, and an empty ``df`` leaves the target untouched.
     """
-    out = df.repartition(*partition_by)
+    keys = partition_by if shuffle_by is None else shuffle_by
+    out = df.repartition(*keys) if keys else df
     if cluster_by:
         out = out.sortWithinPartitions(*cluster_by)
     (out.write.mode("overwrite")

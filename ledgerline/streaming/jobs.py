@@ -71,10 +71,12 @@ class EpochLog:
 
     def __init__(self, root: str, *partition_by: str):
         self.root = root
-        self.partition_by = list(partition_by) + ["epoch"]
+        self.keys = list(partition_by)
+        self.partition_by = self.keys + ["epoch"]
 
     def write(self, df: DataFrame, epoch_id: int) -> None:
-        write_partitioned(df.withColumn("epoch", F.lit(epoch_id).cast("long")), self.root, self.partition_by)
+        write_partitioned(df.withColumn("epoch", F.lit(epoch_id).cast("long")), self.root, self.partition_by,
+                          shuffle_by=self.keys)
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         return read_if_exists(spark, self.root)
