@@ -111,22 +111,35 @@ def ingestion_failures_hourly_stream(spark: SparkSession, runs: DataFrame, home:
 
 # Feed payloads: one decision per fetch batch --------------------------------
 
+
 def product_feed_stream_ingest(spark: SparkSession, payloads: DataFrame, home: str,
-                               priorities: tuple[int, ...] = FEED_PRIORITIES) -> DataFrame:
+                               priorities: tuple[int, ...] = FEED_PRIORITIES, wait: str | None = None) -> DataFrame:
     """Ingest each fetch batch once its outcome is known; return the raw products.
 
     Payload rows are assessed in the JVM; a per-batch state (in the state
     store, keyed by batch id) holds the rows seen so far until the batch can
-    be decided, then only a flag that drops late copies.  Decided batches
+    be decided, then only a flag that drops late copies.  By default a batch
+    waits for every source before a failed one is passed over, so the result
+    equals the batch ingest whatever the arrival order; a batch whose
+    sources never all arrive stays undecided.  With ``wait`` (for example
+    ``"1 hour"``) a batch still missing a source that long in event time
+    (fetch time, watermarked by the same delay) is decided from the rows it
+    has.  Decided batches
     are written by ``foreachBatch``: raw products partitioned by batch id
     (an overwrite of those partitions) and one run-log record per batch
     in the micro-batch's own partition.
     """
-    assessed = feeds.assess_payloads(payloads).select(
-        "batch_id", "priority", "source_name", "valid", F.unix_micros("fetched_at").alias("fetched_micros"),
-        F.to_json("products").alias("products_json"), "error")
+    source = payloads if wait is None else payloads.withWatermark("fetched_at", wait)
+    assessed = feeds.assess_payloads(source).select(
+        "batch_id", "priority", "source_name", "valid", "fetched_at",
+        F.unix_micros("fetched_at").alias("fetched_micros"), F.to_json("products").alias("products_json"), "error")
+    wait_ms = None
+    if wait is not None:
+        wait_ms = int(spark.sql(f"SELECT CAST(unix_micros(TIMESTAMP'2000-01-01' + INTERVAL {wait}) "
+                                f"- unix_micros(TIMESTAMP'2000-01-01') AS BIGINT) DIV 1000").first()[0])
+    timeout = GroupStateTimeout.NoTimeout if wait is None else GroupStateTimeout.EventTimeTimeout
     decided = assessed.groupBy("batch_id").applyInPandasWithState(
-        feed_state_fn(priorities), DECISION_SCHEMA, FEED_STATE, "append", GroupStateTimeout.NoTimeout)
+        feed_state_fn(priorities, wait_ms), DECISION_SCHEMA, FEED_STATE, "append", timeout)
 
     raw_path = f"{home}/raw_products"
     run_log = EpochLog(f"{home}/ingestion_runs")

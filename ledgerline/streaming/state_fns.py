@@ -59,7 +59,14 @@ def _decide(rows: list[dict], priorities: tuple[int, ...]) -> dict | None:
             "products_json": None, "error": last["error"]}
 
 
-def feed_state_fn(priorities: tuple[int, ...]):
+def feed_state_fn(priorities: tuple[int, ...], wait_ms: int | None):
+    """State step of one fetch batch.
+
+    Rows wait in the state until the batch can be decided.  With
+    ``wait_ms``, a batch still undecided that long in event time after its
+    last row is decided from the rows it has (a source that never arrived
+    counts as failed).
+    """
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (batch_id,) = key
         if state.exists:
@@ -71,13 +78,18 @@ def feed_state_fn(priorities: tuple[int, ...]):
                 pass
             return
         rows = json.loads(rows_json)
-        for pdf in batches:
-            for r in pdf.itertuples(index=False):
-                rows.append({"priority": int(r.priority), "source_name": r.source_name, "valid": bool(r.valid),
-                             "fetched": int(r.fetched_micros), "products": r.products_json, "error": r.error})
-        outcome = _decide(rows, priorities)
+        if state.hasTimedOut:
+            outcome = _decide(rows, ()) if rows else None
+        else:
+            for pdf in batches:
+                for r in pdf.itertuples(index=False):
+                    rows.append({"priority": int(r.priority), "source_name": r.source_name, "valid": bool(r.valid),
+                                 "fetched": int(r.fetched_micros), "products": r.products_json, "error": r.error})
+            outcome = _decide(rows, priorities)
         if outcome is None:
             state.update((json.dumps(rows), False))
+            if wait_ms is not None:
+                state.setTimeoutTimestamp(max(r["fetched"] for r in rows) // 1000 + wait_ms)
             return
         state.update(("[]", True))
         yield pd.DataFrame([{"batch_id": int(batch_id), **outcome}])
