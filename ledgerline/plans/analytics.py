@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from ledgerline.functions.conversions import MONEY, normalize_label
 from ledgerline.functions.json_text import scalar_elements
 from ledgerline.operators.metrics import average, conditional_count, conditional_sum
+from ledgerline.operators.sketches import distinct_estimate
 from ledgerline.plans.sales import REPORT_DATE, enriched_deals_job, is_closed, is_lost, is_open, is_won, staged_deals_job
 
-# Relative standard deviation of the distinct-count sketch.
-SKETCH_RSD = 0.01
 # Rank accuracy of the quantile sketch: error at most size / accuracy.
 QUANTILE_ACCURACY = 10_000
 TOP_OPEN_DEALS = 10
@@ -140,10 +139,9 @@ def deal_amount_quantiles(enriched: DataFrame) -> DataFrame:
 
 
 def approx_companies_per_owner(staged: DataFrame) -> DataFrame:
-    """Per owner: sketch estimate of distinct primary companies, and exact deal rows."""
-    return staged.groupBy("hubspot_owner_id").agg(
-        F.approx_count_distinct("primary_company_id", SKETCH_RSD).cast("double").alias("approx_companies"),
-        F.count(F.lit(1)).alias("deals"))
+    """Per owner: an estimate of distinct primary companies (within 5%), and exact deal rows."""
+    est = distinct_estimate(staged, ["hubspot_owner_id"], F.col("primary_company_id"), "approx_companies")
+    return est.withColumnRenamed("rows", "deals")
 
 
 def company_name_variants(staged: DataFrame) -> DataFrame:

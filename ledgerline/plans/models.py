@@ -6,8 +6,8 @@
   deals' creation-to-close days predicts the same for open deals.
 
 Features are built from columns known while a deal is open: amounts, stage
-probability, activity counts, completeness flags, creation month and the
-categorical pipeline, type, source and project fields.  The deal stage and
+probability, activity counts, completeness flags, creation date and month,
+and the categorical pipeline, type, source and project fields.  The deal stage and
 the status flags are left out because a closed deal's stage encodes its
 outcome.  Training and scoring are distributed MLlib stages; nothing is
 collected to the driver except the fitted coefficients.
@@ -27,6 +27,8 @@ from ledgerline.plans.sales import enriched_deals_job, is_closed, is_open, is_wo
 
 CATEGORICAL = ["pipeline_id", "deal_type", "deal_source", "analytics_source", "project_type"]
 SEED = 7
+# Creation dates enter the models as days since this day.
+EPOCH_DAY = "2000-01-01"
 
 
 def deal_features(enriched: DataFrame) -> DataFrame:
@@ -43,6 +45,8 @@ def deal_features(enriched: DataFrame) -> DataFrame:
         "f_has_company": F.col("has_company").cast("double"),
         "f_has_association": F.col("has_company_association").cast("double"),
         "f_created_month_of_year": F.coalesce(F.month("created_date").cast("double"), F.lit(0.0)),
+        "f_created_day": F.coalesce(F.datediff("created_date", F.lit(EPOCH_DAY)).cast("double"), F.lit(0.0)),
+        "f_has_created": F.col("created_date").isNotNull().cast("double"),
     }
     cats = {f"c_{c}": F.coalesce(F.col(c), F.lit("(none)")) for c in CATEGORICAL}
     return enriched.withColumns({**num, **cats})
@@ -54,7 +58,8 @@ def _feature_stages() -> list:
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in cat_cols], outputCols=[f"{c}_oh" for c in cat_cols],
                             handleInvalid="keep")
     numeric = ["f_log_amount", "f_probability", "f_has_probability", "f_notes", "f_contacted_notes",
-               "f_contacts", "f_has_amount", "f_has_company", "f_has_association", "f_created_month_of_year"]
+               "f_contacts", "f_has_amount", "f_has_company", "f_has_association", "f_created_month_of_year",
+               "f_created_day", "f_has_created"]
     assembler = VectorAssembler(inputCols=numeric + [f"{c}_oh" for c in cat_cols], outputCol="features")
     return indexers + [encoder, assembler]
 

@@ -12,12 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.conversions import month_start, to_timestamp_utc, utc_date
+from ledgerline.operators.sketches import distinct_estimate
 from ledgerline.sources.tables import read_source
 
-# Relative standard deviation of the distinct-count sketch; the estimate
-# stays well within 5% of the exact count.
-SKETCH_RSD = 0.01
-
 
 def distinct_records_by_deal(raw: DataFrame) -> DataFrame:
     """Raw rows with repeated deliveries removed, hash-partitioned by deal id.
@@ -83,11 +80,9 @@ def stage_reach_counts(raw: DataFrame) -> DataFrame:
 
 
 def approx_distinct_deals_per_month(raw: DataFrame) -> DataFrame:
-    """Per extraction month: a sketch estimate of distinct deals, and exact rows."""
-    month = month_start(utc_date("_airbyte_extracted_at"))
-    return raw.groupBy(month.alias("extract_month")).agg(
-        F.approx_count_distinct("id", SKETCH_RSD).cast("double").alias("approx_deals"),
-        F.count(F.lit(1)).alias("rows"))
+    """Per extraction month: an estimate of distinct deals (within 5%), and exact rows."""
+    months = raw.withColumn("extract_month", month_start(utc_date("_airbyte_extracted_at")))
+    return distinct_estimate(months, ["extract_month"], F.col("id"), "approx_deals")
 
 
 # Jobs over a source folder -------------------------------------------------
