@@ -13,18 +13,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space: Java's and RE2's \s only cover ASCII, so the class adds
-# the separator categories and NEXT LINE (U+0085).
-WHITE_SPACE = r"[\s\p{Z}\x{85}]"
+# The Unicode White_Space characters, by code point: TAB to CR, SPACE, NEXT
+# LINE, NO-BREAK SPACE, OGHAM SPACE MARK, EN QUAD to HAIR SPACE, LINE and
+# PARAGRAPH SEPARATOR, NARROW NO-BREAK SPACE, MEDIUM MATHEMATICAL SPACE and
+# IDEOGRAPHIC SPACE.
+WHITE_SPACE_CODE_POINTS = (
+    [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680]
+    + list(range(0x2000, 0x200B))
+    + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+)
+WHITE_SPACE_CHARS = "".join(chr(c) for c in WHITE_SPACE_CODE_POINTS)
 
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 TIMESTAMP_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
 )
-ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 
 MONEY = "decimal(38,9)"
 MICROS_PER_DAY = 86_400_000_000
@@ -35,8 +40,8 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove Unicode white space at both ends of a string."""
-    return F.regexp_replace(_col(c), f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    """Remove Unicode white space at both ends of a string (no regex: a native trim)."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def normalize_label(c: Column | str) -> Column:
@@ -44,25 +49,28 @@ def normalize_label(c: Column | str) -> Column:
     return F.lower(strip_ws(c))
 
 
-def to_decimal(c: Column | str, dtype: str = MONEY) -> Column:
-    """Optional sign, digits, optional fraction, optional exponent; else NULL."""
-    s = strip_ws(c)
+def to_decimal(c: Column | str, dtype: str = MONEY, stripped: bool = False) -> Column:
+    """Optional sign, digits, optional fraction, optional exponent; else NULL.
+
+    ``stripped`` says the input already had its white space removed.
+    """
+    s = _col(c) if stripped else strip_ws(c)
     return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast(dtype))
 
 
-def to_integer(c: Column | str) -> Column:
+def to_integer(c: Column | str, stripped: bool = False) -> Column:
     """Optional sign and digits only (``2.0`` is NULL); out of range is NULL."""
-    s = strip_ws(c)
+    s = _col(c) if stripped else strip_ws(c)
     return F.when(s.rlike(INTEGER_PATTERN), s.try_cast("bigint"))
 
 
-def to_boolean(c: Column | str) -> Column:
+def to_boolean(c: Column | str, stripped: bool = False) -> Column:
     """``true`` or ``false`` in any case; everything else is NULL."""
-    s = F.lower(strip_ws(c))
+    s = F.lower(_col(c) if stripped else strip_ws(c))
     return F.when(s == "true", F.lit(True)).when(s == "false", F.lit(False))
 
 
-def to_timestamp_utc(c: Column | str) -> Column:
+def to_timestamp_utc(c: Column | str, stripped: bool = False) -> Column:
     """ISO date or date-time text to a timestamp; a missing offset means UTC.
 
     Accepted: ``YYYY-MM-DD``, optionally followed by ``T`` or a space,
@@ -70,10 +78,14 @@ def to_timestamp_utc(c: Column | str) -> Column:
     The zone is made explicit before the cast, so the result does not depend
     on the session time zone.  Impossible dates (``2026-02-30``) give NULL.
     """
-    s = strip_ws(c)
+    s = _col(c) if stripped else strip_ws(c)
+    # Once the grammar holds, a bare date is exactly 10 characters and a zone
+    # is a trailing Z or a sign six characters from the end.
+    n = F.length(s)
+    zoned = s.endswith("Z") | ((n > 19) & F.substring(s, -6, 1).isin("+", "-"))
     explicit = (
-        F.when(s.rlike(DATE_PATTERN), F.concat(s, F.lit("T00:00:00Z")))
-        .when(s.rlike(ZONE_SUFFIX), s)
+        F.when(n == 10, F.concat(s, F.lit("T00:00:00Z")))
+        .when(zoned, s)
         .otherwise(F.concat(s, F.lit("Z")))
     )
     return F.when(s.rlike(TIMESTAMP_PATTERN), explicit.try_cast("timestamp"))

@@ -40,10 +40,22 @@ def model_tests(models: dict[str, DataFrame]) -> DataFrame:
     return combine(run_checks(models[c.model], c) for c in MODEL_CHECKS if c.model in models)
 
 
-def build_models(raw_deals: DataFrame, raw_products: DataFrame, history: DataFrame) -> dict[str, DataFrame]:
+def build_models(raw_deals: DataFrame, raw_products: DataFrame, history: DataFrame,
+                 home: str | None = None) -> dict[str, DataFrame]:
+    """Every checked model, built from the raw tables (and a stored history).
+
+    With ``home``, the two staged models are written there once and read
+    back, so the dozen check passes that follow do not each re-run staging.
+    """
     staged = sales.staged_deals(raw_deals)
-    enriched = sales.enriched_deals(staged, sales.REPORT_DATE)
     products = catalog.staged_products(raw_products)
+    if home is not None:
+        spark = raw_deals.sparkSession
+        staged.write.mode("overwrite").parquet(f"{home}/staged_deals")
+        products.write.mode("overwrite").parquet(f"{home}/staged_products")
+        staged = spark.read.parquet(f"{home}/staged_deals")
+        products = spark.read.parquet(f"{home}/staged_products")
+    enriched = sales.enriched_deals(staged, sales.REPORT_DATE)
     return {
         "staged_deals": staged,
         "staged_products": products,

@@ -109,7 +109,7 @@ STAGED_DEAL_COLUMNS = [name for name, _, _ in DEAL_COLUMNS]
 TYPED_RAW_DEAL_COLUMNS = [(raw, kind) for _, raw, kind in DEAL_COLUMNS if kind in (_TS, _DEC, _INT, _BOOL)]
 
 
-def convert(raw_column: str, kind: str) -> Column:
+def convert(raw_column: str, kind: str, stripped: bool = False) -> Column:
     c = F.col(raw_column)
     if kind == _TEXT:
         return c.cast("string")
@@ -122,21 +122,31 @@ def convert(raw_column: str, kind: str) -> Column:
     if kind == "first_scalar":
         return first_scalar(c)
     if kind == _TS:
-        return to_timestamp_utc(c)
+        return to_timestamp_utc(c, stripped)
     if kind == "date":
-        return utc_date(to_timestamp_utc(c))
+        return utc_date(to_timestamp_utc(c, stripped))
     if kind == _DEC:
-        return to_decimal(c)
+        return to_decimal(c, stripped=stripped)
     if kind == _INT:
-        return to_integer(c)
+        return to_integer(c, stripped)
     if kind == _BOOL:
-        return to_boolean(c)
+        return to_boolean(c, stripped)
     raise ValueError(kind)
 
 
+_TYPED_KINDS = (_TS, "date", _DEC, _INT, _BOOL)
+
+
 def type_deals(raw: DataFrame) -> DataFrame:
-    """Rename and type the 59 raw deal columns into the 61 staged ones."""
-    return raw.select(*[convert(r, k).alias(n) for n, r, k in DEAL_COLUMNS])
+    """Rename and type the 59 raw deal columns into the 61 staged ones.
+
+    Text that is converted to a type is stripped once in a projection of its
+    own; the conversions then read the stripped value, so each string is
+    trimmed once however many patterns test it.
+    """
+    typed_raw = {r for _, r, k in DEAL_COLUMNS if k in _TYPED_KINDS}
+    stripped = raw.select(*[strip_ws(F.col(c)).alias(c) if c in typed_raw else F.col(c) for c in raw.columns])
+    return stripped.select(*[convert(r, k, k in _TYPED_KINDS).alias(n) for n, r, k in DEAL_COLUMNS])
 
 
 def latest_deal_order() -> list[Column]:
