@@ -91,9 +91,11 @@ def sales_marts_build(spark: SparkSession, raw: DataFrame, home: str, as_of=sale
     staged.write.mode("overwrite").parquet(f"{home}/staged_deals")
     staged = read_stored(spark, f"{home}/staged_deals")
     enriched = sales.enriched_deals(staged, as_of)
-    reports = [run_checks(staged, sales.STAGED_DEAL_CHECKS), run_checks(enriched, sales.ENRICHED_DEAL_CHECKS)]
-    upstream = combine(reports)
-    upstream_failures = failed_checks(upstream)
+    upstream_path = f"{home}/checks_upstream"
+    combine([run_checks(staged, sales.STAGED_DEAL_CHECKS), run_checks(enriched, sales.ENRICHED_DEAL_CHECKS)]) \
+        .write.mode("overwrite").parquet(upstream_path)
+    reports = [read_stored(spark, upstream_path)]
+    upstream_failures = failed_checks(reports[0])
 
     monthly_path = f"{home}/monthly_deal_mart"
     first_build = read_if_exists(spark, monthly_path) is None
