@@ -90,18 +90,24 @@ def snapshot(history: DataFrame, source: DataFrame, run_time: Column, spec: Hist
                 + [version_id(F.col(f"s__{spec.key}"), u).alias(spec.scd_id), u.alias(spec.version_updated_at),
                    u.alias(spec.valid_from), F.lit(None).cast("timestamp").alias(spec.valid_to)])
 
-    kept_or_closed = joined.where(has_c).select(*current_row(
-        F.when(~has_s, run_time).when(newer, F.col(f"s__{spec.updated_at}"))))
-    successors = joined.where(has_c & has_s & newer).select(*source_row())
-    arrivals = joined.where(~has_c & has_s).select(*source_row())
+    # One pass over the join: each matched or unmatched key yields its
+    # current version (kept or closed) and, when the source is newer or the
+    # key is new, the version that opens now.
+    old = F.when(has_c, F.struct(*current_row(
+        F.when(~has_s, run_time).when(newer, F.col(f"s__{spec.updated_at}")))))
+    new = F.when(has_s & (~has_c | newer), F.struct(*source_row()))
+    arrival = ~has_c & has_s
+    versions = joined.select(F.explode(F.array(
+        F.struct(old.alias("v"), F.lit(False).alias("arrival")),
+        F.struct(new.alias("v"), arrival.alias("arrival")))).alias("x")).where(F.col("x.v").isNotNull())
+    out_columns = columns + meta
+    kept = versions.where(~F.col("x.arrival")).select("x.v.*")
     # A key that only has closed versions may come back with a version that
     # is already stored; such a row is not inserted twice.
-    arrivals = arrivals.join(closed.select(spec.scd_id), spec.scd_id, "left_anti")
-
-    out_columns = columns + meta
+    arrivals = (versions.where(F.col("x.arrival")).select("x.v.*")
+                .join(closed.select(spec.scd_id), spec.scd_id, "left_anti"))
     return (closed.select(*out_columns)
-            .unionByName(kept_or_closed.select(*out_columns))
-            .unionByName(successors.select(*out_columns))
+            .unionByName(kept.select(*out_columns))
             .unionByName(arrivals.select(*out_columns)))
 
 

@@ -54,20 +54,32 @@ def incremental_monthly_refresh(enriched: DataFrame, target: DataFrame | None) -
     return merge_upsert(target.select(*sales.MONTHLY_MART_COLUMNS), recomputed, ["created_month"]), cutoff
 
 
+def changed_months(recomputed: DataFrame, target: DataFrame) -> DataFrame:
+    """Recomputed month rows whose measures differ from the stored ones (or are new)."""
+    measures = [c for c in sales.MONTHLY_MART_COLUMNS if c != "mart_updated_at"]
+    same = F.lit(True)
+    for c in measures:
+        same = same & recomputed[c].eqNullSafe(target[c])
+    return recomputed.join(target, same, "left_anti")
+
+
 def refresh_stored_monthly_mart(spark: SparkSession, enriched: DataFrame, path: str) -> DataFrame:
     """Refresh the monthly mart stored at ``path`` in place; return it as stored.
 
-    Only months at or after the cutoff are written (dynamic partition
-    overwrite), so earlier months stay byte-for-byte as they were.  A repeat
-    with the same input rewrites the same months with the same values.
+    Months at or after the cutoff are recomputed, and of those only the ones
+    whose measures changed are written (dynamic partition overwrite): earlier
+    months stay byte-for-byte as they were, and a repeat with the same input
+    writes nothing at all.
     """
     target = read_if_exists(spark, path)
     if target is not None:
-        target = target.select(*sales.MONTHLY_MART_COLUMNS)
+        target = target.select(F.col("created_month").cast("date"), *sales.MONTHLY_MART_COLUMNS[1:])
     cutoff = None if target is None else lookback_cutoff(target)
     recomputed = sales.monthly_deal_mart(lookback_filter(enriched, cutoff))
+    if target is not None:
+        recomputed = changed_months(recomputed, target.where(F.col("created_month") >= F.lit(cutoff)))
     write_partitioned(recomputed, path, ["created_month"], ["created_month"])
-    return read_stored(spark, path).select(*sales.MONTHLY_MART_COLUMNS)
+    return read_stored(spark, path).select(F.col("created_month").cast("date"), *sales.MONTHLY_MART_COLUMNS[1:])
 
 
 @dataclass

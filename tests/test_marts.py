@@ -121,8 +121,10 @@ def test_stored_refresh_rewrites_only_recent_months(spark, tables, scratch):
     old_parts = [d for d in before if d != "created_month=__HIVE_DEFAULT_PARTITION__" and dt.date.fromisoformat(d.split("=")[1]) < cutoff]
     assert old_parts and all(before[d] == after[d] for d in old_parts)
     second_rows = _without_build_time(second.collect())
+    stamps = {d: os.path.getmtime(os.path.join(path, d)) for d in os.listdir(path) if d.startswith("created_month=")}
     third = incremental.refresh_stored_monthly_mart(spark, full, path)
     assert _without_build_time(third.collect()) == second_rows
+    assert stamps == {d: os.path.getmtime(os.path.join(path, d)) for d in os.listdir(path) if d.startswith("created_month=")}
 
 
 def _without_build_time(rows):
