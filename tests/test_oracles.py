@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerline.plans import (
-    analytics, catalog, checks, runlog, sales, sync,
+    analytics, catalog, checks, incremental, runlog, sales, sync,
 )
 from ledgerline.plans.oracles import ORACLES, WITHOUT_BUILD_TIME
 from ledgerline.streaming import jobs as streams
@@ -53,6 +53,8 @@ MARTS = {
     "deal_summary_mart": sales.deal_summary_mart_job,
     "monthly_deal_mart": sales.monthly_deal_mart_job,
     "product_catalog_mart": catalog.product_catalog_mart_job,
+    "sales_marts_build": incremental.sales_marts_build_job,
+    "monthly_deal_mart_stream": streams.monthly_deal_mart_stream_job,
 }
 
 FOLDERS = ["odd", "sf0.01"]
