@@ -166,14 +166,12 @@ def staged_deals(raw: DataFrame) -> DataFrame:
     each descending with NULL last; the record id only settles full ties
     (which are repeated deliveries of one record).
 
-    The hash partitioning on the raw id is the only shuffle of staging: the
-    deal id is that id unchanged, so the ranking window reuses it.  Typing
-    runs after the exchange, on every shuffle partition, so it is spread
-    over all cores even when the raw table arrives as a few large files;
-    typed and raw rows are about the same size, so the exchange moves no
-    more bytes either way.
+    Typing runs in the scan stage and the ranking is the one shuffle.  The
+    ``row_number() = 1`` filter plans a partial ``WindowGroupLimit`` before
+    that exchange, so a deal delivered many times (even a third of all rows)
+    is cut to one row per map task before it is shuffled.
     """
-    return latest_per_key(type_deals(raw.repartition("id")), ["deal_id"], latest_deal_order())
+    return latest_per_key(type_deals(raw), ["deal_id"], latest_deal_order())
 
 
 def _lit_date(as_of: dt.date | str | Column) -> Column:
