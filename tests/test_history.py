@@ -107,3 +107,22 @@ def test_stored_snapshot_runs_are_versions(spark, tables, scratch):
     assert _sorted(second) == _sorted(third)
     assert second.count() >= first.count()
     assert history.latest_version(spark, root)[0] == 3
+
+
+def test_pipeline_trend_equals_point_in_time_reads(spark, tables):
+    from ledgerline.plans.sales import effective_amount, weighted_pipeline_amount
+    replay = history.deal_history_replay(read_source(spark, tables["odd"], "raw_deals")).checkpoint()
+    trend = {(r.month, r.pipeline_id): r for r in history.pipeline_trend_by_month(replay).collect()}
+    months = sorted({m for m, _ in trend})
+    assert months
+    for month in months[:3] + months[-3:]:
+        nxt = (month.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+        t = F.lit(dt.datetime.combine(nxt, dt.time(), UTC))
+        open_now = history.deals_as_of(replay, t).where(~F.coalesce(F.col("is_closed"), F.lit(False)))
+        expected = {r.pipeline_id: r for r in open_now.groupBy("pipeline_id").agg(
+            F.count(F.lit(1)).alias("n"), F.sum(effective_amount()).alias("v"),
+            F.sum(weighted_pipeline_amount()).alias("w")).collect()}
+        got = {p: r for (m, p), r in trend.items() if m == month}
+        assert set(got) == set(expected)
+        for p, r in got.items():
+            assert (r.open_deals, r.open_amount, r.weighted_open_amount) == (expected[p].n, expected[p].v, expected[p].w)
