@@ -75,8 +75,16 @@ class EpochLog:
         self.partition_by = self.keys + ["epoch"]
 
     def write(self, df: DataFrame, epoch_id: int) -> None:
-        write_partitioned(df.withColumn("epoch", F.lit(epoch_id).cast("long")), self.root, self.partition_by,
-                          shuffle_by=self.keys)
+        """Replace this micro-batch's partition.
+
+        A micro-batch's changed rows are few (touched hours, months or fetch
+        batches), so they are gathered into one file per key; the exchange
+        keeps the stateful stage above it at full parallelism.
+        """
+        out = df.withColumn("epoch", F.lit(epoch_id).cast("long"))
+        if not self.keys:
+            out = out.repartition(1)
+        write_partitioned(out, self.root, self.partition_by, shuffle_by=self.keys)
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         return read_if_exists(spark, self.root)
