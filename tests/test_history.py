@@ -126,3 +126,29 @@ def test_pipeline_trend_equals_point_in_time_reads(spark, tables):
         assert set(got) == set(expected)
         for p, r in got.items():
             assert (r.open_deals, r.open_amount, r.weighted_open_amount) == (expected[p].n, expected[p].v, expected[p].w)
+
+
+def test_stage_durations_match_a_walk_through_each_deal(spark, tables):
+    replay = history.deal_history_replay(read_source(spark, tables["odd"], "raw_deals")).checkpoint()
+    versions = {}
+    for r in replay.select("deal_id", "pipeline_id", "deal_stage_id", "dbt_valid_from").collect():
+        versions.setdefault(r.deal_id, []).append(r)
+    expected = {}
+    for rows in versions.values():
+        rows.sort(key=lambda r: r.dbt_valid_from)
+        stints = []
+        for r in rows:
+            if not stints or stints[-1][1] != r.deal_stage_id:
+                stints.append((r.pipeline_id, r.deal_stage_id, r.dbt_valid_from))
+        for i, (pipeline, stage, start) in enumerate(stints):
+            e = expected.setdefault((pipeline, stage), [0, []])
+            e[0] += 1
+            if i + 1 < len(stints):
+                e[1].append((stints[i + 1][2] - start).total_seconds() / 86400)
+    got = {(r.pipeline_id, r.deal_stage_id): r for r in history.deal_stage_durations(replay).collect()}
+    assert set(got) == set(expected)
+    for key, (n, done) in expected.items():
+        r = got[key]
+        assert (r.stints, r.completed_stints) == (n, len(done))
+        if done:
+            assert abs(r.average_days - sum(done) / len(done)) < 1e-6 and abs(r.max_days - max(done)) < 1e-6
