@@ -16,7 +16,7 @@ from ledgerline.functions.conversions import MONEY, normalize_label, to_decimal,
 from ledgerline.operators.dedup import latest_per_key
 from ledgerline.operators.metrics import average, conditional_count
 from ledgerline.operators.quality import (
-    ModelChecks, combine, failed_checks, layer_totals, run_checks,
+    ModelChecks, combine, layer_totals, run_checks,
 )
 from ledgerline.sources.sinks import materialize_table, read_split, write_split
 from ledgerline.sources.tables import new_workspace, read_source
