@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,6 +73,25 @@ def _status(failures: Column) -> Column:
     return F.when(failures > 0, F.lit("fail")).otherwise(F.lit("pass"))
 
 
+def _batched_checks(checks: ModelChecks) -> list[tuple[str, str, Column]]:
+    """The checks that are plain counts over the rows: not-null and accepted values."""
+    batched: list[tuple[str, str, Column]] = []
+    for column in checks.not_null:
+        batched.append((column, "not_null", conditional_count(F.col(column).isNull())))
+    for column, values in checks.accepted.items():
+        c = F.col(column)
+        batched.append((column, "accepted_values", conditional_count(c.isNotNull() & ~c.isin(values))))
+    return batched
+
+
+def _unique_parts(df: DataFrame, checks: ModelChecks) -> list[DataFrame]:
+    parts = []
+    for column in checks.unique:
+        dup = check_unique(df, column).agg(F.count(F.lit(1)).cast("long").alias("failures"))
+        parts.append(dup.select(F.lit(column).alias("column_name"), F.lit("unique").alias("test"), "failures"))
+    return parts
+
+
 def run_checks(df: DataFrame, checks: ModelChecks) -> DataFrame:
     """Evaluate a model's checks; one row per check with its failure count.
 
@@ -80,12 +99,7 @@ def run_checks(df: DataFrame, checks: ModelChecks) -> DataFrame:
     or more for unique; non-NULL rows outside the list for accepted values.
     """
     parts: list[DataFrame] = []
-    batched: list[tuple[str, str, Column]] = []
-    for column in checks.not_null:
-        batched.append((column, "not_null", conditional_count(F.col(column).isNull())))
-    for column, values in checks.accepted.items():
-        c = F.col(column)
-        batched.append((column, "accepted_values", conditional_count(c.isNotNull() & ~c.isin(values))))
+    batched = _batched_checks(checks)
     if batched:
         row = df.agg(*[expr.alias(f"c{i}") for i, (_, _, expr) in enumerate(batched)])
         stacked = F.inline(F.array(*[
@@ -94,9 +108,7 @@ def run_checks(df: DataFrame, checks: ModelChecks) -> DataFrame:
             for i, (col, test, _) in enumerate(batched)
         ]))
         parts.append(row.select(stacked))
-    for column in checks.unique:
-        dup = check_unique(df, column).agg(F.count(F.lit(1)).cast("long").alias("failures"))
-        parts.append(dup.select(F.lit(column).alias("column_name"), F.lit("unique").alias("test"), "failures"))
+    parts += _unique_parts(df, checks)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -172,3 +184,34 @@ def layer_totals(layers: Sequence[tuple[str, DataFrame, Column, Column]]) -> Dat
 
 def empty_report(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], CHECK_SCHEMA)
+
+
+class ObservedChecks:
+    """A model's count checks measured while the model is written.
+
+    ``watch`` returns the DataFrame to write, with the not-null and
+    accepted-values counts attached as observed metrics, so they cost no
+    extra pass; ``report`` (after the write) adds the uniqueness checks,
+    read from the stored table, and returns the usual report.
+    """
+
+    def __init__(self, checks: ModelChecks):
+        self.checks = checks
+        self.batched = _batched_checks(checks)
+        self.observation = Observation(f"checks_{checks.model}")
+
+    def watch(self, df: DataFrame) -> DataFrame:
+        if not self.batched:
+            return df
+        return df.observe(self.observation, *[e.alias(f"c{i}") for i, (_, _, e) in enumerate(self.batched)])
+
+    def report(self, stored: DataFrame) -> DataFrame:
+        spark = stored.sparkSession
+        rows = []
+        if self.batched:
+            values = self.observation.get
+            rows = [(c, t, int(values[f"c{i}"])) for i, (c, t, _) in enumerate(self.batched)]
+        counted = spark.createDataFrame(rows, "column_name string, test string, failures bigint")
+        out = combine([counted] + _unique_parts(stored, self.checks))
+        return out.select(F.lit(self.checks.model).alias("model"), "column_name", "test", "failures",
+                          _status(F.col("failures")).alias("status"))

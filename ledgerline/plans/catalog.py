@@ -16,7 +16,7 @@ from ledgerline.functions.conversions import MONEY, normalize_label, to_decimal,
 from ledgerline.operators.dedup import latest_per_key
 from ledgerline.operators.metrics import average, conditional_count
 from ledgerline.operators.quality import (
-    ModelChecks, combine, layer_totals, run_checks,
+    ModelChecks, ObservedChecks, combine, layer_totals, run_checks,
 )
 from ledgerline.sources.sinks import materialize_table, read_split, write_split
 from ledgerline.sources.tables import new_workspace, read_source
@@ -200,8 +200,9 @@ def product_catalog_mart_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     staged = staged_products_job(spark, source_dir)
     home = new_workspace(spark, "product_catalog_mart")
-    stored = materialize_table(product_catalog_mart(staged), f"{home}/product_catalog_mart")
-    run_checks(stored, CATALOG_MART_CHECKS).write.mode("overwrite").parquet(f"{home}/checks")
+    checks = ObservedChecks(CATALOG_MART_CHECKS)
+    stored = materialize_table(checks.watch(product_catalog_mart(staged)), f"{home}/product_catalog_mart")
+    checks.report(stored).write.mode("overwrite").parquet(f"{home}/checks")
     return stored
 
 

@@ -24,7 +24,7 @@ from ledgerline.operators.dedup import latest_per_key
 from ledgerline.operators.metrics import (
     average, conditional_count, conditional_rate, conditional_sum, money_product, nonzero_average,
 )
-from ledgerline.operators.quality import DEAL_STATUS_LABELS, OPEN_CLOSED_LABELS, ModelChecks, run_checks
+from ledgerline.operators.quality import DEAL_STATUS_LABELS, OPEN_CLOSED_LABELS, ModelChecks, ObservedChecks
 from ledgerline.sources.sinks import materialize_table, read_split, read_stored, write_partitioned, write_split
 from ledgerline.sources.tables import new_workspace, read_source
 
@@ -434,8 +434,10 @@ def enriched_deals_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def deal_summary_mart_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild and store the deal summary mart, with its checks beside it."""
     home = new_workspace(spark, "deal_summary_mart")
-    stored = materialize_table(deal_summary_mart(enriched_deals_job(spark, source_dir)), f"{home}/deal_summary_mart")
-    run_checks(stored, SUMMARY_MART_CHECKS).write.mode("overwrite").parquet(f"{home}/checks")
+    checks = ObservedChecks(SUMMARY_MART_CHECKS)
+    stored = materialize_table(checks.watch(deal_summary_mart(enriched_deals_job(spark, source_dir))),
+                               f"{home}/deal_summary_mart")
+    checks.report(stored).write.mode("overwrite").parquet(f"{home}/checks")
     return stored
 
 
@@ -443,10 +445,11 @@ def monthly_deal_mart_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full build of the monthly mart, stored partitioned by month."""
     home = new_workspace(spark, "monthly_deal_mart")
     target = f"{home}/monthly_deal_mart"
-    write_partitioned(monthly_deal_mart(enriched_deals_job(spark, source_dir)), target,
+    checks = ObservedChecks(MONTHLY_MART_CHECKS)
+    write_partitioned(checks.watch(monthly_deal_mart(enriched_deals_job(spark, source_dir))), target,
                       ["created_month"], ["created_month"])
     stored = read_stored(spark, target).select(*MONTHLY_MART_COLUMNS)
-    run_checks(stored, MONTHLY_MART_CHECKS).write.mode("overwrite").parquet(f"{home}/checks")
+    checks.report(stored).write.mode("overwrite").parquet(f"{home}/checks")
     return stored
 
 

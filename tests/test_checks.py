@@ -73,3 +73,14 @@ def test_cast_failure_profile_counts_every_typed_column(spark, tables):
     assert len(by_table["raw_deals"]) == 27 and len(by_table["raw_products"]) == 4
     failed = {r.column_name: r.failed for r in report}
     assert failed["createdAt"] > 0 and failed["properties_amount"] > 0 and failed["id"] > 0
+
+
+def test_observed_checks_equal_a_separate_pass(spark, scratch):
+    from ledgerline.operators.quality import ObservedChecks
+    checks = ModelChecks("m", not_null=["k"], unique=["k"], accepted={"s": ["Open", "Closed"]})
+    df = spark.createDataFrame([(1, "Open"), (1, "open"), (None, "Closed "), (None, "Open")], "k int, s string")
+    observed = ObservedChecks(checks)
+    observed.watch(df).write.mode("overwrite").parquet(f"{scratch}/m")
+    stored = spark.read.parquet(f"{scratch}/m")
+    as_rows = lambda r: sorted(tuple(x) for x in r.collect())
+    assert as_rows(observed.report(stored)) == as_rows(run_checks(stored, checks))
