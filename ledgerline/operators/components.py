@@ -17,6 +17,8 @@ long and a lost executor recomputes at most one round.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,3 +53,36 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(node, F.col("label").alias("component"), "component_size")
+
+
+def link_components(links: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``(node, component)`` of every node in ``links (a, b)``; a component is named by its smallest node.
+
+    Alternates two steps until every component is a star around its smallest
+    node.  The large-star step ties a node's larger neighbours to its
+    smallest one, the small-star step ties its smaller neighbours and itself
+    to it; both keep connectivity, and the number of rounds grows with the
+    logarithm of the longest chain.  ``store`` writes a table and returns it
+    as read back.  The smallest neighbours are stored before they are joined,
+    so adaptive execution can split a node that has a large share of all links.
+    """
+    low = F.col("low")
+    edges = store(links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("low"))
+                  .distinct())
+    while not _all_stars(edges):
+        both = edges.unionByName(edges.select(low.alias("node"), F.col("node").alias("low")))
+        smallest = store(both.groupBy("node").agg(F.min("low").alias("least")))
+        large = store(both.where("low > node").join(smallest, "node")
+                      .select(low.alias("node"), F.least("node", "least").alias("low")).distinct())
+        smallest = store(large.groupBy("node").agg(F.min("low").alias("least")))
+        small = large.join(smallest, "node").where("low <> least").select(low.alias("node"), F.col("least").alias("low"))
+        edges = store(small.unionByName(smallest.withColumnRenamed("least", "low")).distinct())
+    centres = edges.select(low.alias("node"), low.alias("component")).distinct()
+    return edges.select("node", low.alias("component")).unionByName(centres)
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether each node hangs on one smaller node that hangs on none itself."""
+    ends = edges.select("node", F.lit(1).alias("up")).unionByName(edges.select(F.col("low").alias("node"), F.lit(0).alias("up")))
+    uses = ends.groupBy("node").agg(F.sum("up").alias("ups"), F.count(F.lit(1)).alias("ends"))
+    return uses.where("ups > 1 or (ups = 1 and ends > 1)").isEmpty()
