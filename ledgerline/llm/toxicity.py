@@ -93,7 +93,8 @@ def fit_curve(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
     zero.  Allowing for wrong labels keeps the curve steep: toxic labels on
     harmless texts would else drag the threshold down to them.
     """
-    rows, pull, curve = np.column_stack([np.ones(len(labels)), evidence]), np.diag([1e-3, 1e-3, 1e-3]), np.zeros(3)
+    rows = np.column_stack([np.ones(len(labels)), evidence])
+    pull, curve = np.eye(rows.shape[1]) * 1e-3, np.zeros(rows.shape[1])
     for wrong in (0.0, WRONG_LABELS):
         for _ in range(60):
             chance = 1 / (1 + np.exp(-np.clip(rows @ curve, -30, 30)))
