@@ -14,7 +14,8 @@ are linked, and linked texts form groups.  The work goes:
 4. survivors are confirmed on their full shingle sets;
 5. buckets whose documents are not yet in one group get their remaining
    pairs between different groups checked the same way, in tiles of bounded
-   size, so no link that a bucket offers is lost.
+   size that return only the links that join groups; no connection that a
+   bucket offers is lost.
 
 Links are missed only where two similar texts share no band, about 3 in
 100,000 pairs at exactly 0.8, or by a wrong drop in step 3.
@@ -27,6 +28,7 @@ from functools import cache
 from math import comb
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,21 +131,59 @@ def least_matches(compared: int, threshold: float, miss_probability: float) -> i
     return compared
 
 
+class PairFilter:
+    """Drops pairs of signatures batch by batch, once the threshold is out of reach."""
+
+    def __init__(self, threshold: float, miss_probability: float):
+        self.needed = {n: least_matches(n, threshold, miss_probability)
+                       for n in range(COMPARED_AT_ONCE, HASHES + 1, COMPARED_AT_ONCE)}
+
+    def survivors(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Positions of the rows of ``b`` that may still be similar to ``a`` (one row, or one per row of ``b``)."""
+        going, matches = np.arange(len(b)), np.zeros(len(b), np.int64)
+        for n, least in self.needed.items():
+            part = slice(n - COMPARED_AT_ONCE, n)
+            matches += ((a[part] if a.ndim == 1 else a[going, part]) == b[going, part]).sum(axis=1)
+            stay = matches >= least
+            going, matches = going[stay], matches[stay]
+        return going
+
+
+def _unpacked(signatures) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures), np.uint16).reshape(-1, HASHES)
+
+
 def _promising(threshold: float, miss_probability: float):
     """Arrow function: keeps the pairs whose signatures leave the threshold within reach."""
-    needed = {n: least_matches(n, threshold, miss_probability)
-              for n in range(COMPARED_AT_ONCE, HASHES + 1, COMPARED_AT_ONCE)}
+    pairs = PairFilter(threshold, miss_probability)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint16).reshape(-1, HASHES)
-                    for name in ("signature_a", "signature_b"))
-            going, matches = np.arange(len(a)), np.zeros(len(a), np.int64)
-            for n, least in needed.items():
-                part = slice(n - COMPARED_AT_ONCE, n)
-                matches[going] += (a[going, part] == b[going, part]).sum(axis=1)
-                going = going[matches[going] >= least]
-            yield batch.select(["a", "b"]).take(pa.array(going))
+            a, b = (_unpacked(batch.column(name).to_pylist()) for name in ("signature_a", "signature_b"))
+            yield batch.select(["a", "b"]).take(pa.array(pairs.survivors(a, b)))
+    return run
+
+
+def _joining_links(percent: int, miss_probability: float):
+    """Pandas function: confirmed links between different groups of one pair of tiles.
+
+    A pair whose groups an earlier link of the same task joined is skipped.
+    """
+    pairs = PairFilter(percent / 100, miss_probability)
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, group, tile = (rows[name].to_numpy() for name in ("doc_id", "component", "tile"))
+        signatures, sets, links = _unpacked(rows["signature"]), rows["shingles"].to_numpy(), []
+        group, within = group.copy(), rows["low_tile"].iloc[0] == rows["high_tile"].iloc[0]
+        for i in range(len(ids)):
+            others = np.flatnonzero((group != group[i]) & (ids > ids[i]) & (within | (tile != tile[i])))
+            for j in others[pairs.survivors(signatures[i], signatures[others])].tolist():
+                if group[j] != group[i]:
+                    shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                    if shared * 100 >= (len(sets[i]) + len(sets[j]) - shared) * percent:
+                        links.append((ids[i], ids[j]))
+                        group[group == group[j]] = group[i]
+        return pd.DataFrame(links, columns=["a", "b"])
     return run
 
 
@@ -195,8 +235,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     links = work.store(_confirmed(stars, signatures, sets, percent, miss_probability))
     groups = link_components(links, work.store)
 
-    rest = work.store(_pairs_between_groups(members, groups, work))
-    more = work.store(_confirmed(rest, signatures, sets, percent, miss_probability))
+    more = work.store(_links_between_groups(members, groups, signatures, sets, percent, miss_probability, work))
     groups = link_components(links.unionByName(more), work.store)
 
     own = F.col("doc_id")
@@ -207,26 +246,29 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
                         (F.coalesce("component_id", own) == own).alias("kept"))
 
 
-def _pairs_between_groups(members: DataFrame, groups: DataFrame, work: Workspace) -> DataFrame:
-    """Pairs of one bucket that are in different groups and were not compared yet.
+def _links_between_groups(members: DataFrame, groups: DataFrame, signatures: DataFrame, sets: DataFrame,
+                          percent: int, miss_probability: float, work: Workspace) -> DataFrame:
+    """Links ``(a, b)`` that join groups whose documents met in a bucket.
 
-    A bucket's documents are dealt over tiles of about ``TILE`` rows and each
-    pair of tiles meets under a key of its own, so no task holds a bucket.
+    Buckets with the same documents count once.  A bucket's documents are
+    dealt over tiles of about ``TILE`` rows and each pair of tiles meets under
+    a key of its own, so no task holds a bucket; a task returns fewer links
+    than it has documents.
     """
     grouped = work.store(members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                          .withColumn("component", F.coalesce("component", "doc_id")))
-    split = work.store(grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                       .where("low <> high").select("bucket"))
+    split = (grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                           F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("content"))
+             .where("low <> high").groupBy("content").agg(F.min("bucket").alias("bucket")).select("bucket"))
     tiles = F.ceil(F.col("members") / TILE).cast("int")
-    open_rows = (grouped.where("doc_id <> pivot").join(split, "bucket")
-                 .withColumn("tile", F.pmod(F.xxhash64("doc_id"), tiles).cast("int"))
-                 .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1))))
-    key = ["bucket", "low_tile", "high_tile"]
-    dealt = open_rows.select("bucket", F.least("tile", "other").alias("low_tile"),
-                             F.greatest("tile", "other").alias("high_tile"), "doc_id", "component")
-    left = dealt.withColumnsRenamed({"doc_id": "a", "component": "group_a"})
-    right = dealt.withColumnsRenamed({"doc_id": "b", "component": "group_b"})
-    return left.join(right, key).where("a < b and group_a <> group_b").select("a", "b").distinct()
+    dealt = (grouped.join(work.store(split), "bucket").join(signatures.select("doc_id", "signature"), "doc_id")
+             .join(sets, "doc_id")
+             .withColumn("tile", F.pmod(F.xxhash64("doc_id"), tiles).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
+             .select("bucket", F.least("tile", "other").alias("low_tile"), F.greatest("tile", "other").alias("high_tile"),
+                     "tile", "doc_id", "component", "signature", "shingles"))
+    return (dealt.groupBy("bucket", "low_tile", "high_tile")
+            .applyInPandas(_joining_links(percent, miss_probability), "a long, b long"))
 
 
 def near_duplicate_groups_job(spark: SparkSession, source_dir: str) -> DataFrame:
