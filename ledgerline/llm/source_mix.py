@@ -24,7 +24,7 @@ BLOCK_WORDS = 256
 MOST_PASSES = 3
 GOLDEN = 0.6180339887498949
 SHARE_CELLS = 1024
-BUCKET_ROWS = 4096
+BUCKET_ROWS = 512
 
 
 def word_count(text: Column) -> Column:
