@@ -42,11 +42,6 @@ def conditional_rate(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(conditional_count(numerator), F.nullif(conditional_count(denominator), F.lit(0))).cast("double")
 
 
-def exact_distinct(value: Column) -> Column:
-    """Exact count of distinct non-NULL values."""
-    return F.count_distinct(value)
-
-
 def summary_stats(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Count, min, max, average and sum of a column, grouped or global."""
     c = F.col(column)
@@ -60,14 +55,18 @@ def summary_stats(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
 
 
 def money_product(a: Column, b: Column) -> Column:
-    """Exact ``decimal(38,9)`` product of two money-like decimals.
+    """Exact ``decimal(38,9)`` product of an amount and a factor, rounded half-up.
 
     Multiplying two ``decimal(38,9)`` values directly loses three digits
-    (Spark caps the result at scale 6).  Narrowing the operands to
-    ``(25,9)`` and ``(12,9)`` gives an exact ``(38,18)`` product, which is
-    then rounded half-up to 9 places.  Operands too wide for that fall back
-    to Spark's reduced-precision product, and an overflow becomes NULL.
+    (Spark caps the result at scale 6).  The amount is therefore split at
+    10^12: the upper part times the factor in billionths is a whole number,
+    and the lower part times the factor fits ``decimal(38,18)``.  That holds
+    for factors below 1,000 and products below 10^28; beyond them the result
+    has Spark's reduced precision, and an overflow becomes NULL.
     """
-    fits = (F.abs(a) < F.lit(10 ** 16)) & (F.abs(b) < F.lit(1000))
-    exact = (a.cast("decimal(25,9)") * b.cast("decimal(12,9)")).cast(MONEY)
-    return F.when(fits, exact).otherwise(F.try_multiply(a, b).try_cast(MONEY))
+    split, billion = F.lit(10 ** 12).cast("decimal(13,0)"), F.lit(10 ** 9).cast("decimal(10,0)")
+    factor = b.try_cast("decimal(12,9)")
+    upper = F.call_function("div", a, split).cast("decimal(17,0)") * (factor * billion).cast("decimal(12,0)")
+    upper = (upper * F.lit(1000).cast("decimal(4,0)")).try_cast("decimal(28,0)")
+    lower = ((a % split).cast("decimal(21,9)") * factor).cast("decimal(25,9)")
+    return F.coalesce((upper + lower).try_cast(MONEY), F.try_multiply(a, b).try_cast(MONEY))

@@ -1,13 +1,4 @@
-"""Distinct counts: a HyperLogLog++ sketch for large groups, exact for small ones.
-
-A sketch with a 1% relative standard deviation keeps a large group's
-estimate well within 5% of the truth, but a small group can be pushed far
-off by a single register collision (two ids hashing to the same register
-shift a count of 30 by several percent).  Groups whose estimate is below
-``exact_below`` are therefore counted exactly in a second, filtered pass;
-only their rows take part in it, and its partial aggregation collapses
-repeated values before the shuffle.
-"""
+"""Distinct counts from HyperLogLog sketches."""
 
 from __future__ import annotations
 
@@ -16,32 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SKETCH_RSD = 0.01
-EXACT_BELOW = 50_000
-
-
-def _same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
+# 2^14 registers: a standard error under 1%, and near-exact counts for small groups.
+SKETCH_LG_REGISTERS = 14
 
 
-def distinct_estimate(df: DataFrame, keys: Sequence[str], value: Column, name: str,
-                      rsd: float = SKETCH_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """``keys``, ``name`` (a double) and ``rows`` per group.
+def distinct_estimate(df: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
+    """``keys``, ``name`` (a double) and ``rows`` per group, in one aggregation.
 
-    ``name`` estimates the distinct non-NULL values of ``value``: the sketch
-    for groups at or above ``exact_below``, the exact count below it.
+    ``name`` estimates the distinct non-NULL values of ``value``, 0 where there are none.
     """
-    grouped = df.select(*keys, value.alias("__v"))
-    sketch = grouped.groupBy(*keys).agg(
-        F.approx_count_distinct("__v", rsd).alias("__approx"), F.count(F.lit(1)).alias("rows"))
-    small = sketch.where(F.col("__approx") < exact_below).select(*keys)
-    in_small = grouped.join(small, _same_keys(grouped, small, keys), "left_semi")
-    exact = in_small.groupBy(*keys).agg(F.count_distinct("__v").alias("__exact"))
-    joined = sketch.join(exact, _same_keys(sketch, exact, keys), "left")
-    return joined.select(
-        *[sketch[k] for k in keys],
-        F.coalesce(exact["__exact"], sketch["__approx"]).cast("double").alias(name),
-        sketch["rows"])
+    sketch = F.hll_sketch_agg(value, F.lit(SKETCH_LG_REGISTERS))
+    return df.groupBy(*keys).agg(
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias(name), F.count(F.lit(1)).alias("rows"))

@@ -79,7 +79,7 @@ def refresh_stored_monthly_mart(spark: SparkSession, enriched: DataFrame, path:
     if target is not None:
         recomputed = changed_months(recomputed, target.where(F.col("created_month") >= F.lit(cutoff)))
     write_partitioned(recomputed, path, ["created_month"], ["created_month"])
-    return read_stored(spark, path).select(F.col("created_month").cast("date"), *sales.MONTHLY_MART_COLUMNS[1:])
+    return read_stored(spark, path, recomputed.schema).select(*sales.MONTHLY_MART_COLUMNS)
 
 
 @dataclass
@@ -94,8 +94,8 @@ def sales_marts_build(spark: SparkSession, raw: DataFrame, home: str, as_of=sale
     """Stage and enrich deals, rebuild the summary mart, build or merge the monthly mart.
 
     The staged and enriched checks run first; a failure skips the mart
-    writes that depend on them, and the monthly mart is then returned as
-    computed instead of as stored.  The summary mart is rebuilt in full; the
+    writes that depend on them; both marts are then checked as computed, and
+    the monthly mart is returned so instead of as stored.  The summary mart is rebuilt in full; the
     monthly mart is created on the first run and merged from the lookback
     window afterwards.  Each mart's own checks run after it is stored.
     """
@@ -114,6 +114,8 @@ def sales_marts_build(spark: SparkSession, raw: DataFrame, home: str, as_of=sale
     summary = None
     if upstream_failures:
         monthly = incremental_monthly_refresh(enriched, read_if_exists(spark, monthly_path))[0]
+        reports.append(run_checks(sales.deal_summary_mart(enriched), sales.SUMMARY_MART_CHECKS))
+        reports.append(run_checks(monthly, sales.MONTHLY_MART_CHECKS))
     else:
         summary = materialize_table(sales.deal_summary_mart(enriched), f"{home}/deal_summary_mart")
         reports.append(run_checks(summary, sales.SUMMARY_MART_CHECKS))

@@ -2,38 +2,41 @@
 
 * ``deal_win_model``: a logistic regression trained on closed deals (won or
   not) scores every open deal with its chance to be won.
-* ``days_to_close_model``: a random-forest regression trained on closed
-  deals' creation-to-close days predicts the same for open deals.
-
-Features are built from columns known while a deal is open: amounts, stage
-probability, activity counts, completeness flags, creation date and month,
-and the categorical pipeline, type, source and project fields.  The deal stage and
-the status flags are left out because a closed deal's stage encodes its
-outcome.  Training and scoring are distributed MLlib stages; nothing is
-collected to the driver except the fitted coefficients.
+* ``days_to_close_model``: a random-forest regression of the days that were
+  still to go predicts the close date of open deals, never before the report date.
+
+A closed deal is described as it was when last extracted while still open, so
+nothing that is only known at closing (its final stage, probability or amount)
+can enter a model.  Training and scoring are distributed MLlib stages; text
+fields are hashed into a fixed number of columns, and only fitted
+coefficients reach the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+import datetime as dt
+
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.plans.sales import enriched_deals_job, is_closed, is_open, is_won
+from ledgerline.operators.dedup import latest_per_key
+from ledgerline.plans.sales import REPORT_DATE, enriched_deals, enriched_deals_job, is_closed, is_open, is_won, type_deals
+from ledgerline.sources.tables import new_workspace, read_source
 
 CATEGORICAL = ["pipeline_id", "deal_type", "deal_source", "analytics_source", "project_type"]
 SEED = 7
-# Creation dates enter the models as days since this day.
-EPOCH_DAY = "2000-01-01"
+HASHED_COLUMNS = 256
 
 
-def deal_features(enriched: DataFrame) -> DataFrame:
-    """Numeric feature columns (``f_*``) and categorical ones (``c_*``) per deal."""
+def deal_features(rows: DataFrame, seen_on: Column) -> DataFrame:
+    """Numeric feature columns (``f_*``) and categorical ones (``c_*``) per row, as known on the day ``seen_on``."""
     amount = F.greatest(F.col("effective_amount").cast("double"), F.lit(0.0))
+    age = F.greatest(F.datediff(seen_on, "created_date"), F.lit(0)).cast("double")
     num = {
         "f_log_amount": F.log1p(amount),
         "f_probability": F.coalesce(F.col("deal_stage_probability").cast("double"), F.lit(-1.0)),
@@ -45,75 +48,82 @@ def deal_features(enriched: DataFrame) -> DataFrame:
         "f_has_company": F.col("has_company").cast("double"),
         "f_has_association": F.col("has_company_association").cast("double"),
         "f_created_month_of_year": F.coalesce(F.month("created_date").cast("double"), F.lit(0.0)),
-        "f_created_day": F.coalesce(F.datediff("created_date", F.lit(EPOCH_DAY)).cast("double"), F.lit(0.0)),
+        "f_age_days": F.coalesce(age, F.lit(0.0)),
         "f_has_created": F.col("created_date").isNotNull().cast("double"),
     }
-    cats = {f"c_{c}": F.coalesce(F.col(c), F.lit("(none)")) for c in CATEGORICAL}
-    return enriched.withColumns({**num, **cats})
+    return rows.withColumns({**num, **{f"c_{c}": F.coalesce(F.col(c), F.lit("(none)")) for c in CATEGORICAL}})
+
+
+def _fit(training: DataFrame, estimator: Estimator) -> PipelineModel:
+    """Fit a pipeline and return it as saved and loaded.
+
+    A fitted model in memory keeps its training summary, which ties it to the
+    session's listeners and can make it impossible to send to executors.
+    """
+    numeric = [c for c in training.columns if c.startswith("f_")]
+    stages = [FeatureHasher(inputCols=[f"c_{c}" for c in CATEGORICAL], outputCol="hashed", numFeatures=HASHED_COLUMNS),
+              VectorAssembler(inputCols=numeric + ["hashed"], outputCol="features"), estimator]
+    path = f"{new_workspace(training.sparkSession, 'models')}/model"
+    Pipeline(stages=stages).fit(training).write().save(path)
+    return PipelineModel.load(path)
 
 
-def _feature_stages() -> list:
-    cat_cols = [f"c_{c}" for c in CATEGORICAL]
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cat_cols]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in cat_cols], outputCols=[f"{c}_oh" for c in cat_cols],
-                            handleInvalid="keep")
-    numeric = ["f_log_amount", "f_probability", "f_has_probability", "f_notes", "f_contacted_notes",
-               "f_contacts", "f_has_amount", "f_has_company", "f_has_association", "f_created_month_of_year",
-               "f_created_day", "f_has_created"]
-    assembler = VectorAssembler(inputCols=numeric + [f"{c}_oh" for c in cat_cols], outputCol="features")
-    return indexers + [encoder, assembler]
+def last_open_extractions(raw: DataFrame) -> DataFrame:
+    """Every deal's newest extraction in which it was open, enriched; deals never seen open are left out."""
+    extractions = enriched_deals(type_deals(raw), REPORT_DATE, carry=("airbyte_raw_id", "hs_last_modified_at"))
+    newest = [F.col(c).desc_nulls_last() for c in ("airbyte_extracted_at", "updated_at", "hs_last_modified_at")]
+    return latest_per_key(extractions.where(is_open()), ["deal_id"], [*newest, F.col("airbyte_raw_id")])
 
 
-def closed_training_set(enriched: DataFrame) -> DataFrame:
-    return deal_features(enriched.where(is_closed())).withColumn("label", is_won().cast("double"))
+def closed_training_set(enriched: DataFrame, observed: DataFrame) -> DataFrame:
+    """Closed deals as last seen open, with ``label`` 1 if won and ``days_left`` until they closed.
+
+    ``days_left`` is NULL where the close date is missing or before the creation date.
+    """
+    closing = F.when(F.col("created_to_close_days") >= 0, F.col("created_to_close_days"))
+    outcomes = enriched.where(is_closed()).select("deal_id", is_won().cast("double").alias("label"), closing.alias("close_days"))
+    rows = deal_features(observed, F.to_date("airbyte_extracted_at")).join(outcomes, "deal_id")
+    return rows.withColumn("days_left", F.greatest(F.col("close_days") - F.col("f_age_days"), F.lit(0.0)))
 
 
 def train_win_model(training: DataFrame) -> PipelineModel:
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
-    return Pipeline(stages=_feature_stages() + [lr]).fit(training)
+    return _fit(training, LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.2,
+                                             elasticNetParam=0.5))
 
 
-def score_open_deals(model: PipelineModel, enriched: DataFrame) -> DataFrame:
-    scored = model.transform(deal_features(enriched.where(is_open())))
+def score_open_deals(model: PipelineModel, enriched: DataFrame, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Every open deal with its predicted chance to be won and expected won amount."""
+    scored = model.transform(deal_features(enriched.where(is_open()), F.lit(as_of)))
     p = vector_to_array("probability")[1]
     return scored.select("deal_id", "pipeline_id", "deal_stage_id", "effective_amount",
                          p.alias("win_probability"),
                          (p * F.col("effective_amount").cast("double")).alias("expected_won_amount"))
 
 
-def deal_win_model(enriched: DataFrame) -> DataFrame:
-    """Every open deal with its predicted chance to be won and expected won amount."""
-    return score_open_deals(train_win_model(closed_training_set(enriched)), enriched)
-
-
-def close_time_training_set(enriched: DataFrame) -> DataFrame:
-    days = F.col("created_to_close_days")
-    rows = enriched.where(is_closed() & days.isNotNull() & (days >= 0))
-    return deal_features(rows).withColumn("label", days.cast("double"))
-
-
 def train_close_time_model(training: DataFrame) -> PipelineModel:
-    rf = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=40, maxDepth=6, seed=SEED)
-    return Pipeline(stages=_feature_stages() + [rf]).fit(training)
+    return _fit(training.where("days_left is not null"),
+                RandomForestRegressor(featuresCol="features", labelCol="days_left", numTrees=40, maxDepth=6,
+                                      minInstancesPerNode=50, seed=SEED))
 
 
-def predict_close_time(model: PipelineModel, enriched: DataFrame) -> DataFrame:
-    scored = model.transform(deal_features(enriched.where(is_open())))
-    days = F.greatest(F.col("prediction"), F.lit(0.0))
+def predict_close_time(model: PipelineModel, enriched: DataFrame, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Every open deal with its predicted creation-to-close days and close date, from ``as_of`` on."""
+    scored = model.transform(deal_features(enriched.where(is_open()), F.lit(as_of)))
+    left = F.greatest(F.col("prediction"), F.lit(0.0))
     return scored.select(
         "deal_id", "pipeline_id", "created_date",
-        days.alias("predicted_days_to_close"),
-        F.date_add(F.col("created_date"), F.round(days).cast("int")).alias("predicted_close_date"))
-
-
-def days_to_close_model(enriched: DataFrame) -> DataFrame:
-    """Every open deal with its predicted creation-to-close days and close date."""
-    return predict_close_time(train_close_time_model(close_time_training_set(enriched)), enriched)
+        F.when(F.col("created_date").isNotNull(), F.col("f_age_days") + left).alias("predicted_days_to_close"),
+        F.when(F.col("created_date").isNotNull(), F.date_add(F.greatest(F.lit(as_of), "created_date"), F.round(left).cast("int")))
+        .alias("predicted_close_date"))
 
 
 def deal_win_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return deal_win_model(enriched_deals_job(spark, source_dir))
+    enriched = enriched_deals_job(spark, source_dir)
+    observed = last_open_extractions(read_source(spark, source_dir, "raw_deals"))
+    return score_open_deals(train_win_model(closed_training_set(enriched, observed)), enriched)
 
 
 def days_to_close_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return days_to_close_model(enriched_deals_job(spark, source_dir))
+    enriched = enriched_deals_job(spark, source_dir)
+    observed = last_open_extractions(read_source(spark, source_dir, "raw_deals"))
+    return predict_close_time(train_close_time_model(closed_training_set(enriched, observed)), enriched)

@@ -446,9 +446,9 @@ def monthly_deal_mart_job(spark: SparkSession, source_dir: str) -> DataFrame:
     home = new_workspace(spark, "monthly_deal_mart")
     target = f"{home}/monthly_deal_mart"
     checks = ObservedChecks(MONTHLY_MART_CHECKS)
-    write_partitioned(checks.watch(monthly_deal_mart(enriched_deals_job(spark, source_dir))), target,
-                      ["created_month"], ["created_month"])
-    stored = read_stored(spark, target).select(*MONTHLY_MART_COLUMNS)
+    mart = monthly_deal_mart(enriched_deals_job(spark, source_dir))
+    write_partitioned(checks.watch(mart), target, ["created_month"], ["created_month"])
+    stored = read_stored(spark, target, mart.schema).select(*MONTHLY_MART_COLUMNS)
     checks.report(stored).write.mode("overwrite").parquet(f"{home}/checks")
     return stored
 

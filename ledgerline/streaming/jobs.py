@@ -16,7 +16,6 @@ import os
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerline.operators.dedup import latest_per_key
@@ -24,12 +23,11 @@ from ledgerline.operators.metrics import MONEY
 from ledgerline.plans import sales
 from ledgerline.sources import feeds
 from ledgerline.sources.schemas import SOURCES
-from ledgerline.sources.sinks import read_if_exists, write_partitioned
+from ledgerline.sources.sinks import materialize_table, read_if_exists, write_partitioned
 from ledgerline.sources.tables import new_workspace, source_path
 from ledgerline.streaming import state_fns
 from ledgerline.streaming.state_fns import (
-    AMOUNT_PARTS, CONTRIBUTION_SCHEMA, DAY_PARTS, DEAL_STATE, DECISION_SCHEMA, FEED_STATE, COUNT_PARTS, FEED_PRIORITIES,
-    deal_state_fn, feed_state_fn,
+    AMOUNT_PARTS, CONTRIBUTION_SCHEMA, COUNT_PARTS, DAY_PARTS, DEAL_STATE, deal_state_fn,
 )
 
 # The state functions travel to the Python workers by value.
@@ -77,13 +75,12 @@ class EpochLog:
     def write(self, df: DataFrame, epoch_id: int) -> None:
         """Replace this micro-batch's partition.
 
-        A micro-batch's changed rows are few (touched hours, months or fetch
-        batches), so they are gathered into one file per key; the exchange
-        keeps the stateful stage above it at full parallelism.
+        With keys, the rows of a key go to one file.  Without, adaptive
+        execution sizes the files, from one for a few rows to many for a backlog.
         """
         out = df.withColumn("epoch", F.lit(epoch_id).cast("long"))
         if not self.keys:
-            out = out.repartition(1)
+            out = out.hint("rebalance")
         write_partitioned(out, self.root, self.partition_by, shuffle_by=self.keys)
 
     def read(self, spark: SparkSession) -> DataFrame | None:
@@ -120,58 +117,37 @@ def ingestion_failures_hourly_stream(spark: SparkSession, runs: DataFrame, home:
 # Feed payloads: one decision per fetch batch --------------------------------
 
 
-def product_feed_stream_ingest(spark: SparkSession, payloads: DataFrame, home: str,
-                               priorities: tuple[int, ...] = FEED_PRIORITIES, wait: str | None = None) -> DataFrame:
-    """Ingest each fetch batch once its outcome is known; return the raw products.
-
-    Payload rows are assessed in the JVM; a per-batch state (in the state
-    store, keyed by batch id) holds the rows seen so far until the batch can
-    be decided, then only a flag that drops late copies.  By default a batch
-    waits for every source before a failed one is passed over, so the result
-    equals the batch ingest whatever the arrival order; a batch whose
-    sources never all arrive stays undecided.  With ``wait`` (for example
-    ``"1 hour"``) a batch still missing a source that long in event time
-    (fetch time, watermarked by the same delay) is decided from the rows it
-    has.  Decided batches
-    are written by ``foreachBatch``: raw products partitioned by batch id
-    (an overwrite of those partitions) and one run-log record per batch
-    in the micro-batch's own partition.
-    """
-    source = payloads if wait is None else payloads.withWatermark("fetched_at", wait)
-    assessed = feeds.assess_payloads(source).select(
-        "batch_id", "priority", "source_name", "valid", "fetched_at",
-        F.unix_micros("fetched_at").alias("fetched_micros"), F.to_json("products").alias("products_json"), "error")
-    wait_ms = None
-    if wait is not None:
-        wait_ms = int(spark.sql(f"SELECT CAST(unix_micros(TIMESTAMP'2000-01-01' + INTERVAL {wait}) "
-                                f"- unix_micros(TIMESTAMP'2000-01-01') AS BIGINT) DIV 1000").first()[0])
-    timeout = GroupStateTimeout.NoTimeout if wait is None else GroupStateTimeout.EventTimeTimeout
-    decided = assessed.groupBy("batch_id").applyInPandasWithState(
-        feed_state_fn(priorities, wait_ms), DECISION_SCHEMA, FEED_STATE, "append", timeout)
-
-    raw_path = f"{home}/raw_products"
-    run_log = EpochLog(f"{home}/ingestion_runs")
+def product_feed_stream_ingest(spark: SparkSession, payloads: DataFrame, home: str) -> DataFrame:
+    """Ingest each fetch batch once from its first valid source; return the raw products.
 
-    def publish(batch: DataFrame, epoch_id: int) -> None:
-        outcomes = batch.select(
-            "batch_id", "status", "source_name", "priority", "attempted_source", "error",
-            F.timestamp_micros("fetched_micros").alias("fetched_at"),
-            F.timestamp_micros("started_micros").alias("started_at"),
-            F.timestamp_micros("completed_micros").alias("completed_at"),
-            F.from_json("products_json", T.ArrayType(feeds.PRODUCT_STRUCT)).alias("products"),
-        ).withColumn("product_count", F.size("products").cast("long")).persist()
+    The stream lands payload rows in a table, one partition per micro-batch.
+    When it has drained, every batch not loaded yet is decided from all rows
+    that landed for it.  A batch without a valid row is logged as failed and
+    stays open, so a valid row that lands later still loads it.  The run log
+    is written last and tells which batches are loaded: a run that stops
+    before is repeated by the next one, which overwrites the same partitions.
+    """
+    landed = EpochLog(f"{home}/landed_payloads")
+    _run(payloads.writeStream.foreachBatch(landed.write), home)
+    raw_path, run_log = f"{home}/raw_products", EpochLog(f"{home}/ingestion_runs")
+    rows, logged = landed.read(spark), run_log.read(spark)
+    if rows is not None:
+        run = 0
+        outcomes = feeds.batch_outcomes(rows.drop("epoch"))
+        if logged is not None:
+            run = (logged.agg(F.max("epoch")).first()[0] or 0) + 1
+            batch = F.regexp_extract("run_id", r"^stream-\d+-(-?\d+)$", 1).cast("long")
+            known = logged.select(batch.alias("batch_id"), F.col("status").alias("known"))
+            loaded = known.where("known = 'success'").select("batch_id")
+            outcomes = feeds.batch_outcomes(rows.drop("epoch").join(loaded, "batch_id", "left_anti"))
+            outcomes = outcomes.join(known, (outcomes["batch_id"] == known["batch_id"]) & (outcomes["status"] == known["known"]),
+                                     "left_anti")
+        outcomes = materialize_table(outcomes, f"{home}/batch_outcomes/{run}")
         write_partitioned(feeds.ingested_products(outcomes), raw_path, ["batch_id"])
-        run_log.write(feeds.run_log_rows(outcomes, raw_path, f"stream-{epoch_id}"), epoch_id)
-        outcomes.unpersist()
-
-    _run(decided.writeStream.outputMode("append").foreachBatch(publish), home)
-    stored = read_if_exists(spark, raw_path)
-    columns = ["batch_id"] + feeds.PRODUCT_FIELDS + ["_ingested_at", "_source"]
-    if stored is None:
-        schema = T.StructType([T.StructField("batch_id", T.LongType())] + list(feeds.PRODUCT_STRUCT.fields)
-                              + [T.StructField("_ingested_at", T.TimestampType()), T.StructField("_source", T.StringType())])
-        return spark.createDataFrame([], schema)
-    return stored.select(F.col("batch_id").cast("long"), *columns[1:])
+        if not outcomes.isEmpty():
+            run_log.write(feeds.run_log_rows(outcomes, raw_path, f"stream-{run}"), run)
+    stored = read_if_exists(spark, raw_path, feeds.RAW_PRODUCT_SCHEMA)
+    return spark.createDataFrame([], feeds.RAW_PRODUCT_SCHEMA) if stored is None else stored.select(*feeds.RAW_PRODUCT_SCHEMA.names)
 
 
 # Monthly mart: latest state per deal, additive monthly totals ---------------
@@ -205,7 +181,9 @@ def _contributions(enriched: DataFrame) -> DataFrame:
 def _signed_totals(signed: DataFrame) -> DataFrame:
     s = F.col("sign")
     aggs = [F.sum(s * F.col(p)).cast("long").alias(p) for p in COUNT_PARTS]
-    aggs += [F.sum(s * F.col(a).cast(MONEY)).cast(MONEY).alias(a) for a in AMOUNT_PARTS]
+    # Multiplying by the sign would cost decimal places.
+    amounts = {a: F.col(a).cast(MONEY) for a in AMOUNT_PARTS}
+    aggs += [F.sum(F.when(s < 0, -x).otherwise(x)).cast(MONEY).alias(a) for a, x in amounts.items()]
     aggs += [F.sum(s * F.col(d)).cast("long").alias(d) for d in DAY_PARTS]
     return signed.groupBy(F.date_from_unix_date("month_day").alias("created_month")).agg(*aggs)
 

@@ -14,88 +14,6 @@ import pandas as pd
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState
 
-FEED_PRIORITIES = (1, 2)
-
-DECISION_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("source_name", T.StringType()),
-    T.StructField("attempted_source", T.StringType()),
-    T.StructField("priority", T.IntegerType()),
-    T.StructField("fetched_micros", T.LongType()),
-    T.StructField("started_micros", T.LongType()),
-    T.StructField("completed_micros", T.LongType()),
-    T.StructField("products_json", T.StringType()),
-    T.StructField("error", T.StringType()),
-])
-FEED_STATE = T.StructType([T.StructField("rows", T.StringType()), T.StructField("emitted", T.BooleanType())])
-
-
-def _decide(rows: list[dict], priorities: tuple[int, ...]) -> dict | None:
-    """The outcome of a batch once it is known, else None (still waiting).
-
-    Sources are tried in priority order: the first valid one wins as soon as
-    every source before it has been seen and failed; a batch fails once all
-    sources are seen and none is valid.
-    """
-    by_priority: dict[int, list[dict]] = {}
-    for r in rows:
-        by_priority.setdefault(int(r["priority"]), []).append(r)
-    order = sorted(set(priorities) | set(by_priority))
-    started = min(r["fetched"] for r in rows)
-    for p in order:
-        seen = by_priority.get(p)
-        if not seen:
-            return None
-        valid = [r for r in seen if r["valid"]]
-        if valid:
-            best = valid[0]
-            return {"status": "success", "source_name": best["source_name"], "attempted_source": best["source_name"],
-                    "priority": p, "fetched_micros": best["fetched"], "started_micros": started,
-                    "completed_micros": best["fetched"], "products_json": best["products"], "error": None}
-    last = max(rows, key=lambda r: (int(r["priority"]), r["fetched"]))
-    return {"status": "failed", "source_name": None, "attempted_source": last["source_name"], "priority": None,
-            "fetched_micros": None, "started_micros": started, "completed_micros": last["fetched"],
-            "products_json": None, "error": last["error"]}
-
-
-def feed_state_fn(priorities: tuple[int, ...], wait_ms: int | None):
-    """State step of one fetch batch.
-
-    Rows wait in the state until the batch can be decided.  With
-    ``wait_ms``, a batch still undecided that long in event time after its
-    last row is decided from the rows it has (a source that never arrived
-    counts as failed).
-    """
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (batch_id,) = key
-        if state.exists:
-            rows_json, emitted = state.get
-        else:
-            rows_json, emitted = "[]", False
-        if emitted:
-            for _ in batches:
-                pass
-            return
-        rows = json.loads(rows_json)
-        if state.hasTimedOut:
-            outcome = _decide(rows, ()) if rows else None
-        else:
-            for pdf in batches:
-                for r in pdf.itertuples(index=False):
-                    rows.append({"priority": int(r.priority), "source_name": r.source_name, "valid": bool(r.valid),
-                                 "fetched": int(r.fetched_micros), "products": r.products_json, "error": r.error})
-            outcome = _decide(rows, priorities)
-        if outcome is None:
-            state.update((json.dumps(rows), False))
-            if wait_ms is not None:
-                state.setTimeoutTimestamp(max(r["fetched"] for r in rows) // 1000 + wait_ms)
-            return
-        state.update(("[]", True))
-        yield pd.DataFrame([{"batch_id": int(batch_id), **outcome}])
-    return step
-
-
 COUNT_PARTS = ["deals", "open", "closed", "won", "lost", "other", "nonzero", "aged", "contacted"]
 AMOUNT_PARTS = ["effective", "weighted", "nonzero_sum"]
 DAY_PARTS = ["age_sum", "contact_sum"]

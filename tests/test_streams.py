@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from ledgerline.plans import catalog_refresh, runlog, sales
-from ledgerline.sources import feeds
 from ledgerline.sources.tables import read_source
 from ledgerline.streaming import jobs
 
@@ -55,24 +55,35 @@ def test_monthly_mart_stream_retracts_and_resumes(spark, tables, scratch):
     _close(_rows(streamed, ("mart_updated_at",)), _rows(batch, ("mart_updated_at",)))
 
 
-def test_feed_stream_waits_for_the_first_source(spark, tables, scratch):
+def test_feed_stream_loads_each_batch_once_from_any_source(spark, scratch):
+    # Made-up payloads: batch 1 has only a second source; batch 2 fails twice until a third source lands.
+    good = '[{"id": 1, "title": "lamp", "price": 2.5, "description": "d", "category": "c", "image": "i", "rating": {"rate": 4, "count": 2}}]'
+    first = [(1, "b", 2, "list", 200, good), (2, "a", 1, "list", 500, None), (2, "b", 2, "list", 200, "{}")]
+    later = [(1, "a", 1, "list", 200, good), (2, "c", 3, "list", 200, good)]
+    os.makedirs(f"{scratch}/src/feed_payloads.parquet")
+
+    def land(part, rows):
+        stamped = [(*r, dt.datetime(2026, 1, 1 + part)) for r in rows]
+        frame = spark.createDataFrame(stamped, "batch_id long, source_name string, priority int, shape string, "
+                                               "http_status int, body string, fetched_at timestamp")
+        pq.write_table(frame.toArrow(), f"{scratch}/src/feed_payloads.parquet/part-{part}.parquet")
+        stream = jobs.stream_source(spark, f"{scratch}/src", "feed_payloads", 1)
+        return sorted((r.batch_id, r._source) for r in jobs.product_feed_stream_ingest(spark, stream, f"{scratch}/home").collect())
+
+    assert land(0, first) == [(1, "b")]
+    assert land(1, later) == [(1, "b"), (2, "c")]
+    assert land(2, []) == [(1, "b"), (2, "c")]
+    log = spark.read.parquet(f"{scratch}/home/ingestion_runs").collect()
+    assert sorted((r.run_id.rsplit("-", 1)[1], r.status) for r in log) == [("1", "success"), ("2", "failed"), ("2", "success")]
+
+
+def test_feed_stream_equals_the_batch_ingest(spark, tables, scratch):
     folder = tables["odd"]
-    table = pq.read_table(os.path.join(folder, "feed_payloads.parquet"))
-    priorities = table.column("priority").to_pylist()
-    second = [i for i, p in enumerate(priorities) if p != 1]
-    first = [i for i, p in enumerate(priorities) if p == 1]
-    src = _split(folder, "feed_payloads", f"{scratch}/src", [second, first[: len(first) // 2], first[len(first) // 2:]])
+    n = pq.read_metadata(os.path.join(folder, "feed_payloads.parquet")).num_rows
+    src = _split(folder, "feed_payloads", f"{scratch}/src", [list(range(n))[::-1][k::3] for k in range(3)])
     streamed = jobs.product_feed_stream_ingest(spark, jobs.stream_source(spark, src, "feed_payloads", 1), f"{scratch}/home")
     batch = catalog_refresh.ingest_feeds(spark, read_source(spark, folder, "feed_payloads"), f"{scratch}/batch").raw_products
     assert _rows(streamed) == _rows(batch)
-    log = {r.run_id.rsplit("-", 1)[1] for r in spark.read.parquet(f"{scratch}/home/ingestion_runs").collect()}
-    assessed = feeds.assess_payloads(read_source(spark, folder, "feed_payloads")).collect()
-    by_batch = {}
-    for r in assessed:
-        by_batch.setdefault(r.batch_id, []).append(r)
-    waiting = {b for b, rs in by_batch.items()
-               if not any(r.valid and r.priority == 1 for r in rs) and not any(r.priority == 2 for r in rs)}
-    assert log == {str(b) for b in by_batch} - {str(b) for b in waiting}
 
 
 def test_hourly_run_stream_counts_late_and_repeated_rows(spark, tables, scratch):
@@ -90,13 +101,3 @@ def test_hourly_run_stream_counts_late_and_repeated_rows(spark, tables, scratch)
         F.sum("rows_loaded").alias("rows_loaded"))
     assert _rows(streamed) == _rows(expected)
     assert runlog.recent_runs(runs).count() == min(10, runs.count())
-
-
-def test_feed_stream_with_a_wait_decides_stragglers(spark, tables, scratch):
-    folder = tables["odd"]
-    src = _split(folder, "feed_payloads", f"{scratch}/src", [list(range(pq.read_metadata(
-        os.path.join(folder, "feed_payloads.parquet")).num_rows))])
-    streamed = jobs.product_feed_stream_ingest(spark, jobs.stream_source(spark, src, "feed_payloads"), f"{scratch}/home",
-                                               wait="1 hour")
-    batch = catalog_refresh.ingest_feeds(spark, read_source(spark, folder, "feed_payloads"), f"{scratch}/batch").raw_products
-    assert _rows(streamed) == _rows(batch)
