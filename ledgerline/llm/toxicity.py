@@ -89,24 +89,33 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_curve(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Logistic regression for labels of which ``WRONG_LABELS`` are wrong either way.
 
-    Fisher scoring from an ordinary fit, with a weak pull of the slopes to
-    zero.  Allowing for wrong labels keeps the curve steep: toxic labels on
+    Fisher scoring from an ordinary fit, with a weak pull to zero and steps
+    halved until they help.  Allowing for wrong labels keeps the curve steep: toxic labels on
     harmless texts would else drag the threshold down to them.
     """
     rows = np.column_stack([np.ones(len(labels)), evidence])
-    pull, curve = np.eye(rows.shape[1]) * 1e-3, np.zeros(rows.shape[1])
+    pull, curve = 1e-3, np.zeros(rows.shape[1])
+
+    def chances(at: np.ndarray, wrong: float) -> tuple[np.ndarray, np.ndarray]:
+        plain = 1 / (1 + np.exp(-np.clip(rows @ at, -30, 30)))
+        return plain, np.clip(wrong + (1 - 2 * wrong) * plain, 1e-12, 1 - 1e-12)
+
+    def loss(at: np.ndarray, wrong: float) -> float:
+        seen = chances(at, wrong)[1]
+        return pull / 2 * at @ at - np.log(np.where(labels > 0.5, seen, 1 - seen)).sum()
+
     for wrong in (0.0, WRONG_LABELS):
         for _ in range(60):
-            chance = 1 / (1 + np.exp(-np.clip(rows @ curve, -30, 30)))
-            seen = wrong + (1 - 2 * wrong) * chance
-            change = (1 - 2 * wrong) * chance * (1 - chance)
-            spread = np.maximum(seen * (1 - seen), 1e-9)
-            slope = rows.T @ ((labels - seen) * change / spread) - pull @ curve
-            step = np.linalg.solve(rows.T @ (rows * (change ** 2 / spread)[:, None]) + pull, slope)
-            step *= min(1.0, 3 / max(np.abs(step).max(), 1e-9))
-            curve = curve + step
-            if np.abs(step).max() < 1e-6:
+            plain, seen = chances(curve, wrong)
+            change, spread = (1 - 2 * wrong) * plain * (1 - plain), seen * (1 - seen)
+            slope = rows.T @ ((labels - seen) * change / spread) - pull * curve
+            bend = rows.T @ (rows * (change ** 2 / spread)[:, None]) + pull * np.eye(len(curve))
+            step, before = np.linalg.solve(bend, slope), loss(curve, wrong)
+            while np.abs(step).max() > 1e-6 and loss(curve + step, wrong) > before:
+                step = step / 2
+            if np.abs(step).max() <= 1e-6:
                 break
+            curve = curve + step
     return curve
 
 
