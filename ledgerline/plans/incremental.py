@@ -11,8 +11,10 @@ that rewrites only the recomputed months.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.conversions import subtract_months
@@ -82,6 +84,55 @@ def refresh_stored_monthly_mart(spark: SparkSession, enriched: DataFrame, path:
     return read_stored(spark, path, recomputed.schema).select(*sales.MONTHLY_MART_COLUMNS)
 
 
+def mart_drift(stored: DataFrame, true: DataFrame) -> DataFrame:
+    """Months in which a stored monthly mart differs from the true one, with both totals.
+
+    ``drift`` is ``missing``, ``obsolete`` or ``changed``; averages and rates
+    may differ by a billionth, build times are not compared.
+    """
+    s, t = stored.alias("s"), true.alias("t")
+
+    def differs(name: str, kind: str) -> Column:
+        a, b = F.col(f"s.{name}"), F.col(f"t.{name}")
+        if kind != "double":
+            return ~a.eqNullSafe(b)
+        return ~F.coalesce(F.abs(a - b) <= 1e-9 * F.greatest(F.abs(a), F.abs(b)), a.isNull() & b.isNull())
+
+    changed = reduce(or_, [differs(name, kind) for name, kind in true.dtypes if name not in ("created_month", "mart_updated_at")])
+    drift = (F.when(F.col("s.deals_created").isNull(), "missing").when(F.col("t.deals_created").isNull(), "obsolete")
+             .when(changed, "changed"))
+    totals = {"deals": "deals_created", "value": "total_pipeline_value", "weighted": "weighted_pipeline_value"}
+    return (s.join(t, F.col("s.created_month").eqNullSafe(F.col("t.created_month")), "full")
+            .select(F.coalesce("s.created_month", "t.created_month").alias("created_month"), drift.alias("drift"),
+                    *[F.col(f"{side}.{column}").alias(f"{name}_{total}") for total, column in totals.items()
+                      for side, name in (("s", "stored"), ("t", "true"))])
+            .where("drift is not null"))
+
+
+def repair_monthly_mart(spark: SparkSession, enriched: DataFrame, path: str, work: str) -> DataFrame:
+    """Rebuild the months of the mart stored at ``path`` that drifted from the deals; return them.
+
+    Missing and changed months are written anew, obsolete ones are emptied
+    and all others stay as they are.  The true mart, the returned drift and a
+    reconciliation of the repaired mart are stored under the folder ``work``.
+    Raises ``ValueError`` if the repaired mart does not match the deals.
+    """
+    true = materialize_table(sales.monthly_deal_mart(enriched), f"{work}/true_mart")
+    stored = read_stored(spark, path, true.schema)
+    drift = materialize_table(mart_drift(stored, true), f"{work}/drift")
+    wrong = drift.where("drift <> 'obsolete'").select(F.col("created_month").alias("month"))
+    write_partitioned(true.join(wrong, F.col("created_month").eqNullSafe(F.col("month")), "left_semi"),
+                      path, ["created_month"], ["created_month"])
+    for row in drift.where("drift = 'obsolete'").select("created_month").collect():
+        month = row.created_month or "__HIVE_DEFAULT_PARTITION__"
+        true.limit(0).drop("created_month").write.mode("overwrite").parquet(f"{path}/created_month={month}")
+    check = materialize_table(sales.monthly_reconciliation(enriched, read_stored(spark, path, true.schema)),
+                              f"{work}/reconciliation")
+    if not check.first().matches:
+        raise ValueError(f"the repaired mart does not match the deals, see {work}/reconciliation")
+    return drift
+
+
 @dataclass
 class SalesBuild:
     monthly: DataFrame
