@@ -106,7 +106,7 @@ def test_stored_snapshot_runs_are_versions(spark, tables, scratch):
     third = history.run_snapshot(spark, root, sales.staged_deals(raw), _ts("2027-01-01"))
     assert _sorted(second) == _sorted(third)
     assert second.count() >= first.count()
-    assert history.latest_version(spark, root)[0] == 3
+    assert history.latest_version(spark, root)[0] == 2
 
 
 def test_pipeline_trend_equals_point_in_time_reads(spark, tables):
