@@ -91,13 +91,6 @@ def to_timestamp_utc(c: Column | str, stripped: bool = False) -> Column:
     return F.when(s.rlike(TIMESTAMP_PATTERN), explicit.try_cast("timestamp"))
 
 
-def as_timestamp(c: Column | str, dtype_name: str) -> Column:
-    """Convert a column to a timestamp whether it arrives typed or as text."""
-    if dtype_name in ("timestamp", "timestamp_ntz", "date"):
-        return _col(c).cast("timestamp")
-    return to_timestamp_utc(c)
-
-
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of an instant in UTC, independent of the session zone."""
     m = F.unix_micros(_col(ts))

@@ -21,8 +21,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
     """
     w = Window.partitionBy(*keys).orderBy(*order_by)
     return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
-
-
-def distinct_rows(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-    """Drop repeated deliveries: identical rows, or rows equal on ``key``."""
-    return df.dropDuplicates(list(key)) if key else df.dropDuplicates()

@@ -56,10 +56,6 @@ def open_versions(source: DataFrame, spec: HistorySpec = HistorySpec()) -> DataF
     )
 
 
-def empty_history(source: DataFrame, spec: HistorySpec = HistorySpec()) -> DataFrame:
-    return open_versions(source, spec).limit(0)
-
-
 def snapshot(history: DataFrame, source: DataFrame, run_time: Column, spec: HistorySpec = HistorySpec()) -> DataFrame:
     """One snapshot run: the new history after comparing ``source`` with it.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,11 +36,6 @@ FAILURE_VALUES_SCHEMA = T.StructType([
 ])
 
 
-def check_not_null(df: DataFrame, column: str) -> DataFrame:
-    """Rows where the column is NULL."""
-    return df.where(F.col(column).isNull())
-
-
 def check_unique(df: DataFrame, column: str) -> DataFrame:
     """Non-NULL values that occur more than once, with their counts."""
     return (df.where(F.col(column).isNotNull())
@@ -182,10 +177,6 @@ def layer_totals(layers: Sequence[tuple[str, DataFrame, Column, Column]]) -> Dat
     return combine(frames)
 
 
-def empty_report(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], CHECK_SCHEMA)
-
-
 class ObservedChecks:
     """A model's count checks measured while the model is written.
 

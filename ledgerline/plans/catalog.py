@@ -16,7 +16,7 @@ from ledgerline.functions.conversions import MONEY, normalize_label, to_decimal,
 from ledgerline.operators.dedup import latest_per_key
 from ledgerline.operators.metrics import average, conditional_count
 from ledgerline.operators.quality import (
-    ModelChecks, ObservedChecks, combine, layer_totals, run_checks,
+    ModelChecks, ObservedChecks, layer_totals,
 )
 from ledgerline.sources.sinks import materialize_table, read_split, write_split
 from ledgerline.sources.tables import new_workspace, read_source
@@ -171,20 +171,6 @@ def _missing_reason(fields: list[str]) -> Column:
     return F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in fields])
 
 
-def split_products(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted rows and quarantined rows (with the failing columns as reason)."""
-    bad = F.lit(False)
-    for c in REQUIRED_PRODUCT_FIELDS:
-        bad = bad | F.col(c).isNull()
-    accepted = staged.where(~bad)
-    quarantined = staged.where(bad).withColumn("reason", _missing_reason(REQUIRED_PRODUCT_FIELDS))
-    return accepted, quarantined
-
-
-def catalog_checks(staged: DataFrame, mart: DataFrame) -> DataFrame:
-    return combine([run_checks(staged, STAGED_PRODUCT_CHECKS), run_checks(mart, CATALOG_MART_CHECKS)])
-
-
 # Jobs over a source folder -------------------------------------------------
 
 
