@@ -4,8 +4,10 @@ The mix is a sequence of slots of equally many words.  Slot i gets the
 golden-ratio point frac(i * 0.618...), and the source whose stretch of the
 cumulative target shares holds that point fills it; any run of slots is
 therefore close to the targets.  The slots of a source are ranked, and the
-k-th one takes the k-th block of the source's documents in shuffled order.  A
-source whose target is larger than its text starts over, up to three times.
+k-th one takes the k-th block of the source's documents in shuffled order.
+Blocks that the points leave out, mostly of small sources, get slots at the
+end, so every source reaches its target.  A source whose target is larger than
+its text starts over, up to three times.
 
 Everything is DataFrame work.  Ranks and positions are counted in two levels
 (inside small buckets, then over bucket totals), so a source that holds most
@@ -65,11 +67,13 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 def _ranked_slots(spark: SparkSession, sources: DataFrame, words: int, work: Workspace) -> DataFrame:
     """``slot, source_no, block``: which block of which source fills each slot.
 
-    There are some more slots than the words need, so that a source which
-    the sequence serves late still reaches its target.
+    There are some more slots than the words need, for sources which the
+    sequence serves late.  Blocks that still have none follow after the last
+    slot, where the sources take turns; their slot numbers can have gaps.
     """
     needed = -(-words // BLOCK_WORDS)
-    slots = spark.range(needed + needed // 64 + 64 if words else 0).withColumnRenamed("id", "slot")
+    dealt = needed + needed // 64 + 64 if words else 0
+    slots = spark.range(dealt).withColumnRenamed("id", "slot")
     point = F.pmod(F.col("slot") * GOLDEN, F.lit(1.0))
     cells = sources.where("share_to > share_from").select(
         "source_no", "share_from", "share_to",
@@ -82,9 +86,17 @@ def _ranked_slots(spark: SparkSession, sources: DataFrame, words: int, work: Wor
     before = Window.partitionBy("source_no").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select("source_no", "bucket", F.coalesce(F.sum("slots").over(before), F.lit(0)).alias("before"))
     inside = F.row_number().over(Window.partitionBy("source_no", "bucket").orderBy("slot"))
-    return filled.withColumn("inside", inside).join(totals, ["source_no", "bucket"]).select(
+    ranked = filled.withColumn("inside", inside).join(totals, ["source_no", "bucket"]).select(
         "slot", "source_no", (F.col("before") + F.col("inside") - 1).alias("block"))
 
+    served = filled.groupBy("source_no").agg(F.count(F.lit(1)).alias("slots"))
+    blocks, has = F.ceil(F.floor("target") / BLOCK_WORDS), F.coalesce("slots", F.lit(0))
+    left_out = (sources.join(served, "source_no", "left").select("source_no", has.alias("has"), blocks.alias("blocks"))
+                .where("has < blocks")
+                .select("source_no", "has", F.explode(F.sequence("has", F.col("blocks") - 1)).alias("block")))
+    turn = (F.col("block") - F.col("has")) * sources.count() + F.col("source_no") - 1
+    return ranked.unionByName(left_out.select((turn + dealt).alias("slot"), "source_no", "block"))
+
 
 def _positions(sizes: DataFrame, documents: int) -> DataFrame:
     """Adds ``position``: the words of the source that precede a document in shuffled order."""

@@ -40,3 +40,12 @@ def test_targets_and_taken_words(spark):
     assert sorted(map(tuple, found)) == sorted(map(tuple, SourceMix(documents).taken().collect()))
     assert mixed_documents(documents).columns == documents.columns
     assert SourceMix(documents.limit(0)).taken().count() == 0
+
+
+def test_small_sources_reach_their_targets(spark):
+    rows = [(0, "w " * 30_000, "large")] + [(i, "w " * (20 + i), f"small{i:02}") for i in range(1, 60)]
+    mix = SourceMix(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    found = mix.taken().collect()
+    assert len(found) == 60 and all(r.taken == int(r.target) > 0 for r in found)
+    slots = [(r.slot, r.source_no) for r in mix.schedule.select("slot", "source_no").distinct().collect()]
+    assert len(dict(slots)) == len(slots)
