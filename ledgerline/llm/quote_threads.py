@@ -3,16 +3,19 @@
 Lines that start with ``>`` quote another message, ``> >`` what that one
 quoted.  With one level of marks taken off, a message's quotation is the
 message it answers, so normalised texts are hashed and joined to find it.
-Linked messages form a conversation, in order of replies and without quotes.
+Linked messages form a conversation, without quotes and in order of replies:
+how many answers lie between a message and the first one, however much of
+them its quotation keeps.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import Workspace
-from ledgerline.operators.components import link_components
 
 MARK = r"^\s*>\s?"
 
@@ -30,13 +33,39 @@ def _fingerprint(lines: Column) -> Column:
     return F.when(plain != "", F.sha2(plain, 256))
 
 
+def reply_order(links: DataFrame, store: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The links (``message_id, parent_id``), and per linked message its ``first`` message and ``depth``, the answers up to it.
+
+    Every message jumps to its parent, then as far again in each round, so
+    the rounds grow with the logarithm of the longest conversation.  Messages
+    that answer each other in a circle have no first one: no round frees them,
+    and the smallest id of the circle loses its link.
+    """
+    jumps = store(links.select("message_id", F.col("parent_id").alias("first"), F.lit(1).cast("long").alias("depth"),
+                               F.col("parent_id").alias("least"), F.lit(True).alias("moved")))
+    reach, moved, before = 1, -1, -2
+    while moved and not (moved == before and reach >= moved):
+        onward = jumps.select(F.col("message_id").alias("at"), F.col("first").alias("next"), F.col("depth").alias("more"),
+                              F.col("least").alias("lower"))
+        jumps = store(jumps.join(onward, jumps["first"] == onward["at"], "left").select(
+            "message_id", F.coalesce("next", "first").alias("first"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.least("least", "lower").alias("least"), F.col("at").isNotNull().alias("moved")))
+        reach, before, moved = reach * 2, moved, jumps.where("moved").count()
+    if not moved:
+        return links, jumps.select("message_id", "first", "depth")
+    inside = jumps.where("moved").select(F.col("first").alias("message_id")).distinct()
+    cut = jumps.join(inside, "message_id").select(F.col("least").alias("message_id")).distinct()
+    return reply_order(store(links.join(cut, "message_id", "left_anti")), store)
+
+
 def quote_threads(messages: DataFrame) -> DataFrame:
     """Per message: ``conversation_id, depth, message_id, parent_id, text``.
 
     ``messages`` has a unique ``message_id`` (long) and ``text``; other
     columns are ignored.  ``text`` comes back without quoted lines, ``depth``
-    is the number of quote levels, ``parent_id`` the answered message (the
-    smallest id if several are equal, null if none is found) and
+    counts the answers from the conversation's first message (0) to this one,
+    ``parent_id`` is the answered message (the smallest id if several are
+    equal, null if none is found) and
     ``conversation_id`` the smallest id of the linked messages.  Where the
     whole quotation is no message, its outermost level alone is looked up
     among the messages' own words.  Rows are sorted by conversation and depth.
@@ -47,9 +76,8 @@ def quote_threads(messages: DataFrame) -> DataFrame:
     quoted = F.transform(F.filter(lines, lambda x: x.rlike(MARK)), lambda x: F.regexp_replace(x, MARK, ""))
     own = F.filter(lines, lambda x: ~x.rlike(MARK))
     outermost = F.filter(quoted, lambda x: ~x.rlike(MARK))
-    levels = F.transform(lines, lambda x: F.length(F.regexp_replace(F.regexp_extract(x, r"^(\s*>)*", 0), r"\s", "")))
     read = work.store(messages.select(
-        "message_id", F.trim(F.array_join(own, "\n")).alias("own_text"), F.array_max(levels).alias("depth"),
+        "message_id", F.trim(F.array_join(own, "\n")).alias("own_text"),
         _fingerprint(lines).alias("whole"), _fingerprint(own).alias("own"),
         _fingerprint(quoted).alias("answers"), _fingerprint(outermost).alias("answers_words")))
 
@@ -63,8 +91,10 @@ def quote_threads(messages: DataFrame) -> DataFrame:
         .join(words, asked["answers_words"] == words["key"], "left")
         .select("message_id", F.coalesce("whole_id", "words_id").alias("parent_id"))
         .where("parent_id <> message_id"))
-    groups = link_components(parents.select(F.col("parent_id").alias("a"), F.col("message_id").alias("b")), work.store)
-    return (read.join(parents, "message_id", "left").join(groups.withColumnRenamed("node", "message_id"), "message_id", "left")
-            .select(F.coalesce("component", "message_id").alias("conversation_id"), "depth", "message_id", "parent_id",
-                    F.col("own_text").alias("text"))
+    parents, places = reply_order(parents, work.store)
+    smallest = places.groupBy("first").agg(F.min("message_id").alias("smallest"))
+    return (read.select("message_id", "own_text").join(parents, "message_id", "left").join(places, "message_id", "left")
+            .withColumn("first", F.coalesce("first", "message_id")).join(smallest, "first", "left")
+            .select(F.least("first", "smallest").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
+                    "message_id", "parent_id", F.col("own_text").alias("text"))
             .orderBy("conversation_id", "depth", "message_id"))

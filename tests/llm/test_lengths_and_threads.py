@@ -33,3 +33,13 @@ def test_replies_find_what_they_quote(spark):
     assert {i: r.parent_id for i, r in found.items()} == {1: None, 2: 1, 3: 2, 4: 3, 5: None, 6: None, 7: None, 8: None, 9: None}
     assert {i for i, r in found.items() if r.conversation_id == 1} == {1, 2, 3, 4}
     assert (found[3].text, found[3].depth, found[5].text) == ("Good.", 2, "Who said that?")
+
+
+def test_replies_that_quote_one_message_come_in_order(spark):
+    # Made-up messages: a conversation whose ids do not follow its turns, and two that only quote each other.
+    ids, said = [40, 12, 77, 5, 63, 31, 8], ["One?", "Two.", "Three.", "Four.", "Five.", "Six.", "Seven."]
+    turns = [(i, text if not k else f"{text}\n> {said[k - 1]}") for k, (i, text) in enumerate(zip(ids, said))]
+    circle = [(90, "Ping.\n> Pong."), (91, "Pong.\n> Ping.")]
+    found = quote_threads(spark.createDataFrame(turns + circle, "message_id long, text string")).collect()
+    assert [(r.message_id, r.depth) for r in found if r.conversation_id == 5] == [(i, k) for k, i in enumerate(ids)]
+    assert [(r.message_id, r.depth, r.parent_id) for r in found if r.conversation_id == 90] == [(90, 0, None), (91, 1, 90)]
