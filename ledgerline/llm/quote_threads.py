@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import Workspace
@@ -33,6 +33,25 @@ def _fingerprint(lines: Column) -> Column:
     return F.when(plain != "", F.sha2(plain, 256))
 
 
+def _level(line: Column) -> Column:
+    """How many quote marks a line starts with."""
+    return F.length(F.regexp_replace(F.regexp_extract(line, r"^(\s*>)*", 0), r"\s", ""))
+
+
+def _by_levels(lines: Column) -> Column:
+    """Fingerprints of a passage with 1, 2, ... of its quote levels kept, and last of the whole, which only equals another whole."""
+    def fingerprints(rows: Column) -> Column:
+        deepest = F.coalesce(F.array_max(F.transform(rows, lambda x: x["level"])), F.lit(0)) + 1
+        kept = F.transform(F.sequence(F.lit(1), deepest), lambda n: F.struct(
+            _fingerprint(F.transform(F.filter(rows, lambda x: x["level"] < n), lambda x: x["line"])).alias("key"), n.alias("levels")))
+        whole = F.concat(F.lit("whole "), _fingerprint(F.transform(rows, lambda x: x["line"])))
+        return F.concat(kept, F.array(F.struct(whole.alias("key"), (deepest + 1).alias("levels"))))
+
+    # Inside an outer array the lines are split and measured once, not once per level.
+    rows = F.transform(lines, lambda x: F.struct(x.alias("line"), _level(x).alias("level")))
+    return F.transform(F.array(rows), fingerprints)[0]
+
+
 def reply_order(links: DataFrame, store: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
     """The links (``message_id, parent_id``), and per linked message its ``first`` message and ``depth``, the answers up to it.
 
@@ -65,32 +84,31 @@ def quote_threads(messages: DataFrame) -> DataFrame:
     columns are ignored.  ``text`` comes back without quoted lines, ``depth``
     counts the answers from the conversation's first message (0) to this one,
     ``parent_id`` is the answered message (the smallest id if several are
-    equal, null if none is found) and
+    equal, never the message itself, null if none is found) and
     ``conversation_id`` the smallest id of the linked messages.  Where the
-    whole quotation is no message, its outermost level alone is looked up
-    among the messages' own words.  Rows are sorted by conversation and depth.
+    whole quotation is no message, both are compared without their deepest
+    quote levels, and the message that agrees in the most levels is taken.
+    Rows are sorted by conversation and depth.
     A null or empty text is a conversation of its own.
     """
     work = Workspace(messages.sparkSession, "quote_threads")
     lines = _lines(F.col("text"))
     quoted = F.transform(F.filter(lines, lambda x: x.rlike(MARK)), lambda x: F.regexp_replace(x, MARK, ""))
     own = F.filter(lines, lambda x: ~x.rlike(MARK))
-    outermost = F.filter(quoted, lambda x: ~x.rlike(MARK))
     read = work.store(messages.select(
         "message_id", F.trim(F.array_join(own, "\n")).alias("own_text"),
-        _fingerprint(lines).alias("whole"), _fingerprint(own).alias("own"),
-        _fingerprint(quoted).alias("answers"), _fingerprint(outermost).alias("answers_words")))
-
-    def originals(key: str, found: str) -> DataFrame:
-        return work.store(read.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).agg(F.min("message_id").alias(found)))
-
-    asked = read.where("answers is not null").select("message_id", "answers", "answers_words")
-    whole, words = originals("whole", "whole_id"), originals("own", "words_id")
-    parents = work.store(
-        asked.join(whole, asked["answers"] == whole["key"], "left").drop("key")
-        .join(words, asked["answers_words"] == words["key"], "left")
-        .select("message_id", F.coalesce("whole_id", "words_id").alias("parent_id"))
-        .where("parent_id <> message_id"))
+        _by_levels(lines).alias("said"), _by_levels(quoted).alias("answers")))
+
+    def keys(passages: str) -> DataFrame:
+        return read.select("message_id", F.explode(passages).alias("passage")).select(
+            "message_id", "passage.key", "passage.levels").where("key is not null")
+
+    originals = work.store(keys("said").select("key", F.col("message_id").alias("parent_id")).distinct()
+                           .withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("parent_id")))
+                           .where("place <= 2").drop("place"))
+    best = F.min(F.struct((-F.col("levels")).alias("levels"), "parent_id"))
+    parents = work.store(keys("answers").join(originals, "key").where("parent_id <> message_id")
+                         .groupBy("message_id").agg(best.alias("best")).select("message_id", "best.parent_id"))
     parents, places = reply_order(parents, work.store)
     smallest = places.groupBy("first").agg(F.min("message_id").alias("smallest"))
     return (read.select("message_id", "own_text").join(parents, "message_id", "left").join(places, "message_id", "left")

@@ -43,3 +43,16 @@ def test_replies_that_quote_one_message_come_in_order(spark):
     found = quote_threads(spark.createDataFrame(turns + circle, "message_id long, text string")).collect()
     assert [(r.message_id, r.depth) for r in found if r.conversation_id == 5] == [(i, k) for k, i in enumerate(ids)]
     assert [(r.message_id, r.depth, r.parent_id) for r in found if r.conversation_id == 90] == [(90, 0, None), (91, 1, 90)]
+
+
+def test_short_replies_stay_in_their_conversations(spark):
+    # Made-up messages: two conversations with equal replies, whose last messages quote less than what they answer did.
+    messages = [
+        (1, "Tea?"), (2, "Yes.\n> Tea?"), (3, "Thanks.\n> Yes.\n> > Tea?"), (4, "Bye.\n> Thanks.\n> > Yes.\n> > > Tea?"),
+        (11, "Cake?"), (12, "No.\n> Cake?"), (13, "Thanks.\n> No.\n> > Cake?"), (14, "Soon.\n> Thanks.\n> > No."),
+        (20, "Hello."), (19, "Hello.\n> Hello.\n> > Gone."),
+    ]
+    found = {r.message_id: r for r in quote_threads(spark.createDataFrame(messages, "message_id long, text string")).collect()}
+    assert {i: r.parent_id for i, r in found.items()} == {
+        1: None, 2: 1, 3: 2, 4: 3, 11: None, 12: 11, 13: 12, 14: 13, 20: None, 19: 20}
+    assert {i for i, r in found.items() if r.conversation_id == 11} == {11, 12, 13, 14}
