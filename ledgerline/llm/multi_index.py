@@ -94,9 +94,11 @@ def approximate_matches(queries: DataFrame, vectors: DataFrame, k: int = 20,
     for row in _cell_sizes(index).collect():
         sizes[row.cell] = row.vectors
 
+    wanted = max(scanned_share * sizes.sum(), k + 1)  # a query may meet itself
+
     def visits_of(block: np.ndarray) -> list[bytes]:
         left, right = halves(block, width)
-        return [walk(a, b, sizes, scanned_share * sizes.sum()).tobytes() for a, b in zip(left @ first.T, right @ second.T)]
+        return [walk(a, b, sizes, wanted).tobytes() for a, b in zip(left @ first.T, right @ second.T)]
 
     def tile(query_cells: np.ndarray, shard_cells: np.ndarray, visits: bytes, cells: bytes):
         visited = np.frombuffer(visits, bool).reshape(len(query_cells), -1)

@@ -53,3 +53,15 @@ def test_approximate_matches_reach_their_recall(spark):
         assert len(mine) == 20 and all(abs(r.score - scores[r.vec_id]) < 1e-9 for r in mine)
         hits += sum(scores[r.vec_id] >= least - 1e-9 for r in mine)
     assert hits / (75 * 20) >= 0.9
+
+
+def test_few_vectors_still_give_all_matches(spark):
+    from random import Random
+
+    from ledgerline.llm.multi_index import approximate_matches
+
+    rng = Random(5)
+    rows = [(i, [rng.gauss(0, 1) for _ in range(8)]) for i in range(25)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = approximate_matches(vectors, vectors).groupBy("query_id").count().collect()
+    assert [r["count"] for r in found] == [20] * 25
