@@ -19,8 +19,8 @@ class Workspace:
         self.folder = new_workspace(spark, job)
         self.stored = 0
 
-    def store(self, df: DataFrame) -> DataFrame:
+    def store(self, df: DataFrame, *partition_by: str) -> DataFrame:
         self.stored += 1
         target = f"{self.folder}/{self.stored}"
-        df.write.parquet(target)
+        df.write.parquet(target, partitionBy=list(partition_by) or None)
         return df.sparkSession.read.schema(df.schema).parquet(target)
