@@ -47,11 +47,11 @@ CUES = {
     "ip": r"\bip\b|server|host|address|adresse|direcci",
     "card": r"card|karte|carte|tarjeta|visa|master|credit|kredit",
     "phone": r"phone|call|tel|fon\b|mobil|fax|anruf|appel|llam",
-    "secret": r"token|key|secret|password|passw|credential|schl.ssel|clave|cl. ",
+    "secret": r"token|key|secret|password|passw|credential|schl.ssel|clave|cl[eé]\b",
 }
 #: Known endings of mail hosts, first digits of card issuers and calling codes, and prefixes of access tokens.
 GAZETTEER = {
-    "email": r"\.(?:com|org|net|edu|gov|info|io|eu|de|fr|es|uk|us|ch|at|it|nl)$",
+    "email": r"[.) ](?:com|org|net|edu|gov|info|io|eu|de|fr|es|uk|us|ch|at|it|nl)$",
     "ip": r"^(?!0|10\.|127\.|2[2-5][0-9]\.)",
     "card": r"^(?:4|5[1-5]|2[2-7]|3[4-7]|6011|65)",
     "phone": r"^\+?(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])",
@@ -99,8 +99,8 @@ def _judged(matches: DataFrame) -> DataFrame:
     count, size, match = F.length(digits), F.length("match"), F.col("match")
     small = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
     passes = _by_kind({
-        "email": match.contains("@"), "ip": match.rlike(rf"^{small}(?:\.{small}){{3}}$"),
-        "card": count.between(12, 19) & F.luhn_check(digits), "phone": count.between(9, 15),
+        "email": F.when(match.contains("@"), True), "ip": match.rlike(rf"^{small}(?:\.{small}){{3}}$"),
+        "card": count.between(12, 19) & F.call_function("luhn_check", digits), "phone": count.between(9, 15),
         "secret": match.rlike("^(?:[0-9a-fA-F]{32,}|(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9]).{24,})$")})
     common = _by_kind({
         "email": size.between(8, 60), "ip": size.between(7, 15), "card": count.isin(13, 15, 16), "phone": count.between(10, 13),
@@ -197,15 +197,15 @@ def personal_data(documents: DataFrame) -> DataFrame:
     judged = work.store(_judged(work.store(_matches(documents))))
     kind_no = (F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")) - 1).cast("int").alias("kind_no")
     span = F.struct(F.col("start"), kind_no, F.col("end"))
-    rules = judged.where("strict").groupBy("doc_id").agg(F.array_sort(F.collect_set(span)).alias("rule_spans"))
-    added = _accepted(judged).groupBy("doc_id").agg(F.collect_set(span).alias("added"))
+    rules = work.store(judged.where("strict").groupBy("doc_id").agg(F.array_sort(F.collect_set(span)).alias("rule_spans")))
+    covered = F.exists("rule_spans", lambda x: (x["start"] < F.col("end")) & (F.col("start") < x["end"]))
+    candidates = work.store(judged.join(rules, "doc_id", "left").where(F.col("strict") | ~F.coalesce(covered, F.lit(False)))
+                            .drop("rule_spans"))
+    added = _accepted(candidates).groupBy("doc_id").agg(F.collect_set(span).alias("added"))
     nothing = F.array().cast("array<struct<start: bigint, kind_no: int, end: bigint>>")
-    rule_spans = F.coalesce("rule_spans", nothing)
-    apart = F.filter(F.coalesce("added", nothing), lambda x: ~F.exists(
-        "rule_spans", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
     return (documents.select("doc_id").join(rules.join(added, "doc_id", "full"), "doc_id", "left")
-            .withColumn("rule_spans", rule_spans)
-            .select("doc_id", "rule_spans", F.array_sort(F.concat("rule_spans", apart)).alias("spans")))
+            .withColumn("rule_spans", F.coalesce("rule_spans", nothing))
+            .select("doc_id", "rule_spans", F.array_sort(F.concat("rule_spans", F.coalesce("added", nothing))).alias("spans")))
 
 
 def _joined(spans: str) -> Column:
@@ -221,6 +221,8 @@ def personal_data_job(spark: SparkSession, source_dir: str) -> DataFrame:
     all as ``kind:start:end``.
     """
     found = personal_data(read_corpus(spark, source_dir, "documents"))
-    counts = [F.size(F.filter("rule_spans", lambda x, k=k: x["kind_no"] == k)).cast("long").alias(f"n_{kind}")
-              for k, kind in enumerate(KINDS[:STRICT])]
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("rule_spans", lambda x: x["kind_no"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+    counts = [number(kind) for kind in ("email", "ip", "card", "phone")]
     return found.select("doc_id", *counts, F.sha2(_joined("rule_spans"), 256).alias("base_sha256"), _joined("spans").alias("spans"))

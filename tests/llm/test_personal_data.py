@@ -39,11 +39,13 @@ def test_strict_spans_equal_plain_patterns(spark):
              "4111  1111 1111 1111", "12", "token", "é", "日本", "🙂", " ", "\n", ".", "-", "(", "7"]
     texts = {i: "".join(rng.choice(parts) + rng.choice(["", " ", " ", "-", "."]) for _ in range(rng.randint(1, 40))) for i in range(1500)}
     texts |= {2000 + i: f"card {card(rng)} or {card(rng)}7" for i in range(50)}
-    texts |= {3000: None, 3001: "", 3002: "9" * 300_000, 3003: "a" * 300_000, 3004: "a@b" + ".c" * 150_000, 3005: "1 " * 150_000,
-              3006: "+1" + " (" * 100_000, 3007: "x@y.z 1.2.3.4 " * 8_000}
-    table = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, spans string")
+    texts |= {3000: None, 3001: "", 3002: "1 " * 150_000, 3003: "+1" + " (" * 100_000, 3004: "x@y.z 1.2.3.4 " * 8_000}
+    # Plain patterns take too long for these.
+    long = {4000: "9" * 300_000, 4001: "a" * 300_000, 4002: "a@b" + ".c" * 150_000}
+    table = spark.createDataFrame([(i, t, "x") for i, t in (texts | long).items()], "doc_id long, text string, spans string")
     found = {row.doc_id: row for row in personal_data(table).collect()}
-    assert found.keys() == texts.keys()
+    assert found.keys() == texts.keys() | long.keys()
+    assert [found[i].rule_spans for i in long] == [[], [], [(0, 0, 300_003)]]
     for i, text in texts.items():
         assert [tuple(x) for x in found[i].rule_spans] == plain_spans(text), text and text[:200]
         assert set(found[i].rule_spans) <= set(found[i].spans)
@@ -52,7 +54,7 @@ def test_strict_spans_equal_plain_patterns(spark):
 def test_candidates_are_judged_by_votes(spark):
     # Invented credentials and addresses; the long words of the last texts are no credentials.
     rng = random.Random(1)
-    secret = lambda: "".join(rng.choices("0123456789abcdef", k=40))
+    secret = lambda: "".join(rng.choice("0123456789") + rng.choice("abcdef") for _ in range(20))
     texts = [f'the login token = "{secret()}" is new' for _ in range(80)] + [f"mail to ann{i} (at) example (dot) com now" for i in range(80)]
     texts += [f"see chapter-{i}-of-the-third-book-on-gardening/roses for more" for i in range(80)] + ["version 4.0 of 2021"] * 80
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
