@@ -8,9 +8,11 @@ the table, which makes it safe to send to every task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,3 +42,18 @@ def hash_filter(table: DataFrame, key: Column) -> HashFilter:
     for row in rows:
         bits[row["row"] - 1] = np.frombuffer(row["bits"], np.uint8)
     return HashFilter(bits.ravel())
+
+
+def texts_of(documents: DataFrame, keys: DataFrame) -> DataFrame:
+    """``doc_id, text`` of the documents whose id is in ``keys``, and of few others.
+
+    Other texts are left out where they are read, so that a join with ``keys``
+    does not have to shuffle them.
+    """
+    known = documents.sparkSession.sparkContext.broadcast(hash_filter(keys, F.xxhash64("doc_id")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(known.value.may_hold(batch.column("key").to_numpy()))).select(["doc_id", "text"])
+    return (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id").alias("key"))
+            .mapInArrow(run, "doc_id long, text string"))

@@ -1,15 +1,21 @@
-"""Toxicity from two Kneser-Ney word models, one of toxic and one of ordinary texts.
-
-Each class has its own discounted counts (documents that hold a word).  What
-discounting frees goes to continuation counts, the number of different words
-seen before a word, which both classes share.  Words too rare to tell the
-classes apart have only these shared counts: they are equally likely in both
-and do not move a score.
-
-A text is compared passage by passage: the difference of the two
-log-likelihoods per word over the whole text, and in its most toxic passage.
-A logistic curve fitted on labelled documents that the counts have not seen
-turns the two into a chance.
+"""Toxicity from two Kneser-Ney models, one of toxic and one of ordinary texts.
+
+The models tell how likely a word is after the word before it.  An expression
+that few labelled documents hold says little by itself, so its discounted counts are
+joined by backoff counts, which both classes share and which are split between
+them as the next shorter expression is: a pair of words backs off to the second
+word, a word to its first letters, and those to the share of toxic documents.
+Inflected and compound insults are thus known by their stem.  Counts are of
+documents, over all labelled ones.
+
+A text's evidence is the difference of the two log-likelihoods, as a mean over
+all its words and over its three most toxic different words.  A logistic curve,
+fitted on labelled documents that the counts have not seen, turns both into a
+chance.
+
+Expressions that occur about as often in toxic texts as any other need no counts
+of their own.  The rest go to a table of fixed size, by hash; where two meet,
+the more telling one stays and the other is scored by its backoff.
 """
 
 from __future__ import annotations
@@ -23,20 +29,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import read_corpus
-from ledgerline.llm.text_bytes import WordHasher, lower_ascii, rows_of_words
+from ledgerline.llm.hash_filter import hash_filter, texts_of
+from ledgerline.llm.tables import Workspace, read_corpus
+from ledgerline.llm.text_bytes import WordHasher, blocks, lower_ascii, mix
 
-#: Labelled documents that a model learns from, at most.
-SAMPLE_DOCUMENTS = 12_000
-#: A word counts by class if this share of the sample's documents (and three of them) hold it.
-LEAST_SHARE = 0.01
-#: Words with counts by class, at most (the most frequent ones).
-MODEL_WORDS = 100_000
-PASSAGE_WORDS = 64
+#: Labelled documents that the logistic curve is fitted on, at most.
+CURVE_DOCUMENTS = 12_000
+#: Bytes of the word beginnings that a word backs off to.
+STEMS = (4, 5, 6, 7)
 DISCOUNT = 0.75
+SHARED_COUNTS = 5.0
+#: Standard deviations from the usual share of toxic documents that make an expression telling.
+TELLING = 2.0
+CELLS = 1 << 21
+STRONGEST = 3
 THRESHOLD = 0.3
 #: Share of labels expected to be wrong.
 WRONG_LABELS = 0.05
+#: Expressions that a counting task gathers before it adds them up.
+GATHERED = 1 << 21
 
 
 @cache
@@ -47,43 +58,109 @@ def _hasher() -> WordHasher:
     return WordHasher(separators, lower_ascii())
 
 
+def _rows_of_expressions(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """Every row's number and the hashes of its expressions, a column per word.
+
+    The rows of the matrix are the word's beginnings, the word, and the word
+    with the one before it; 0 stands for none.
+    """
+    hasher, held_row, held = _hasher(), -1, []
+    for block in blocks(column, hasher.separator):
+        words, counts = hasher.words(block)
+        found = np.zeros((len(STEMS) + 2, len(words)), np.uint64)
+        if len(words):
+            inside = ~hasher.separator[block.data]
+            begins, row_starts = inside.copy(), block.bounds[:-1][block.bounds[:-1] < len(inside)]
+            begins[1:] &= ~inside[:-1]
+            begins[row_starts] = inside[row_starts]
+            starts = np.flatnonzero(begins)
+            lengths = np.add.reduceat(inside, starts, dtype=np.int64)
+            sums = np.concatenate([[np.uint64(0)], np.cumsum(hasher.codes[block.data] * hasher.powers[:len(inside)])])
+            for level, size in enumerate(STEMS):
+                longer = np.flatnonzero(lengths > size)
+                at = starts[longer]
+                found[level, longer] = mix((sums[at + size] - sums[at]) * hasher.inverses[at] + np.uint64(size))
+            found[-2] = words
+            found[-1, 1:] = mix(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:])
+        ends = np.cumsum(counts)
+        for row, start, end in zip(block.rows.tolist(), (ends - counts).tolist(), ends.tolist()):
+            if start < end:
+                found[-1, start] = 0
+            if row != held_row:
+                if held:
+                    yield held_row, np.hstack(held)
+                held_row, held = row, []
+            held.append(found[:, start:end])
+    if held:
+        yield held_row, np.hstack(held)
+
+
 class ToxicityModel(NamedTuple):
-    """Sorted word hashes, their log-likelihood differences, and the curve's intercept and slopes."""
+    """Discounted counts per cell, the usual share of toxic documents, and the curve's intercept and slopes."""
 
-    words: np.ndarray
-    gains: np.ndarray
+    marks: np.ndarray
+    toxic: np.ndarray
+    both: np.ndarray
+    share: float
     curve: np.ndarray
 
+    def gains(self, expressions: np.ndarray) -> np.ndarray:
+        """Per word, the log-likelihood in toxic texts less that in ordinary ones."""
+        cells = (expressions % np.uint64(CELLS)).astype(np.int64)
+        known = self.marks[cells] == (expressions >> np.uint64(32)).astype(np.uint32)
+        share = np.full(expressions.shape[1], self.share)
+        for level in range(len(expressions)):
+            at = np.flatnonzero(known[level])
+            if len(at):
+                cell = cells[level, at]
+                share[at] = (self.toxic[cell] + SHARED_COUNTS * share[at]) / (self.both[cell] + SHARED_COUNTS)
+        return np.log(share / (1 - share)) - np.log(self.share / (1 - self.share))
+
     def evidence(self, column: pa.Array) -> np.ndarray:
-        """Per text: the mean difference per word, and that of its most toxic passage."""
+        """Per text: the mean gain of its words, and that of its strongest different words."""
         found = np.zeros((len(column), 2))
-        if not len(self.words):
-            return found
-        for row, words in rows_of_words(column, _hasher()):
-            if len(words):
-                at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-                gains = np.where(self.words[at] == words, self.gains[at], 0.0)
-                starts = np.arange(0, max(1, len(words) - PASSAGE_WORDS // 2), PASSAGE_WORDS)
-                sizes = np.diff(np.append(starts, len(words)))
-                found[row] = gains.mean(), (np.add.reduceat(gains, starts) / np.maximum(sizes, PASSAGE_WORDS)).max()
+        for row, expressions in _rows_of_expressions(column):
+            if expressions.shape[1]:
+                gains = self.gains(expressions)
+                order = np.flatnonzero(gains > 0)
+                order = order[np.argsort(-gains[order], kind="stable")]
+                first = np.sort(np.unique(expressions[-2, order], return_index=True)[1])[:STRONGEST]
+                found[row] = gains.mean(), gains[order[first]].sum() / STRONGEST
         return found
 
     def scores(self, column: pa.Array) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.curve[0] + self.evidence(column) @ self.curve[1:], -30, 30)))
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every word with the word before it; ``holds`` is 1 where a document has the word for the first time."""
-    for batch in batches:
-        toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
-        for row, words in rows_of_words(batch.column("text"), _hasher()):
-            if len(words):
-                first = np.zeros(len(words), np.int64)
-                first[np.unique(words, return_index=True)[1]] = 1
-                before = np.concatenate([np.zeros(1, np.uint64), words[:-1]])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(words.view(np.int64)), pa.array(before.view(np.int64)), pa.array(first * toxic[row]),
-                     pa.array(first * (1 - toxic[row]))], ["word", "before", "toxic", "ordinary"])
+def _counted(pairs=None):
+    """Arrow function: how many toxic and ordinary documents hold each expression.
+
+    Without ``pairs``, a broadcast filter of the pairs to count, it counts pairs only.
+    """
+    def added_up(gathered: list, toxic: list) -> pa.RecordBatch:
+        found, at = np.unique(np.concatenate(gathered), return_inverse=True)
+        counts = np.bincount(at, np.repeat(toxic, [len(x) for x in gathered]), len(found)).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts), pa.array(np.bincount(at) - counts)],
+                                          ["expression", "toxic", "ordinary"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered, labels, size = [], [], 0
+        for batch in batches:
+            toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
+            for row, expressions in _rows_of_expressions(batch.column("text")):
+                own = expressions[-1]
+                if pairs is not None:
+                    own = np.concatenate([expressions[:-1].ravel(), own[pairs.value.may_hold(own)]])
+                own = np.unique(own)
+                gathered.append(own[own > 0])
+                labels.append(toxic[row])
+                size += len(own)
+                if size > GATHERED:
+                    yield added_up(gathered, labels)
+                    gathered, labels, size = [], [], 0
+        if size:
+            yield added_up(gathered, labels)
+    return run
 
 
 def fit_curve(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -119,42 +196,60 @@ def fit_curve(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return curve
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
-    """Learn from the labelled documents (``doc_id``, ``toxic`` 0 or 1; null labels are left out).
+def _telling_counts(texts: DataFrame, share: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The cells of :class:`ToxicityModel`; at most one row per cell reaches the driver.
 
-    At most ``sample_documents`` of them, the first by a hash of ``doc_id``,
-    are used: four in five for the word counts, the rest for the curve.
-    Without any label every text scores near 0.
+    Most pairs of words occur once.  Only those that two toxic documents hold
+    are counted in all texts; the others are scored by their second word.
+    """
+    shape = "expression long, toxic long, ordinary long"
+    repeated = (texts.where("toxic = 1").mapInArrow(_counted(), shape).groupBy("expression")
+                .agg(F.sum("toxic").alias("toxic")).where("toxic > 1"))
+    pairs = texts.sparkSession.sparkContext.broadcast(hash_filter(repeated, F.col("expression")))
+    toxic, ordinary = (F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) for name in ("toxic", "ordinary"))
+    documents = F.col("toxic") + F.col("ordinary")
+    distance = F.abs(F.col("toxic") - documents * share) / F.sqrt(documents * share * (1 - share))
+    rows = (texts.mapInArrow(_counted(pairs), shape)
+            .groupBy("expression").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+            .where((documents > 1) & (distance > TELLING))
+            .groupBy(F.pmod("expression", F.lit(CELLS)).cast("int").alias("cell"))
+            .agg(F.max(F.struct(distance.alias("distance"), "expression", toxic.cast("float").alias("toxic"),
+                                (toxic + ordinary).cast("float").alias("both"))).alias("x"))
+            .select("cell", F.shiftrightunsigned("x.expression", 32).alias("mark"), "x.toxic", "x.both").toPandas())
+    marks, counts, both = np.zeros(CELLS, np.uint32), np.zeros(CELLS, np.float32), np.zeros(CELLS, np.float32)
+    for table, name in ((marks, "mark"), (counts, "toxic"), (both, "both")):
+        table[rows["cell"].to_numpy()] = rows[name].to_numpy()
+    return marks, counts, both
+
+
+def fit_toxicity(documents: DataFrame, labels: DataFrame, curve_documents: int = CURVE_DOCUMENTS) -> ToxicityModel:
+    """Learn from all labelled documents (``doc_id``, ``toxic`` 0 or 1; null labels are left out).
+
+    Four in five of them are counted.  The logistic curve is fitted on the
+    others, at most ``curve_documents`` of them, the first by a hash of
+    ``doc_id``.  Other columns are ignored.  Without any label every text
+    scores near 0.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("long").alias("toxic"))
-    draw = F.xxhash64("doc_id")
-    sample = F.broadcast(known.orderBy(draw, "doc_id").limit(sample_documents))
-    texts = documents.select("doc_id", "text").join(sample, "doc_id")
+    # The join is a shuffle at every size, as labels grow with the corpus.
+    labelled = Workspace(documents.sparkSession, "toxicity").store(texts_of(documents, known).join(known.hint("merge"), "doc_id"))
     kept_back = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0
-
-    pairs = (texts.where(~kept_back).select("text", "toxic")
-             .mapInArrow(_counted, "word long, before long, toxic long, ordinary long")
-             .groupBy("word", "before").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
-    least = max(3, int(LEAST_SHARE * min(sample_documents, known.count())))
-    words = (pairs.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"),
-                                       F.count(F.lit(1)).alias("continuations"))
-             .where(F.col("toxic") + F.col("ordinary") >= least)
-             .orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "word").limit(MODEL_WORDS).toPandas())
-    words = words.assign(word=words["word"].to_numpy(np.int64).view(np.uint64)).sort_values("word")
-    counts = words[["toxic", "ordinary"]].to_numpy(float)
-    totals = np.maximum(counts.sum(axis=0), 1)
-    own = np.maximum(counts - DISCOUNT, 0) / totals
-    shared = words["continuations"].to_numpy(float) / max(1, words["continuations"].sum())
-    chances = own + (1 - own.sum(axis=0)) * shared[:, None]
-    model = ToxicityModel(words["word"].to_numpy(np.uint64), np.log(chances[:, 0] / chances[:, 1]), np.zeros(3))
+    counted = labelled.where(~kept_back)
+    toxic, count = counted.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count(F.lit(1))).first()
+    share = (toxic + 1) / (count + 2)
+    cells = _telling_counts(counted.select("text", "toxic"), share)
+    model = ToxicityModel(*cells, share, np.zeros(3))
+    sent = documents.sparkSession.sparkContext.broadcast(model)
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            evidence = model.evidence(batch.column("text"))
+            evidence = sent.value.evidence(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(evidence[:, 0]), pa.array(evidence[:, 1])],
-                                             ["toxic", "whole", "passage"])
-    seen = texts.where(kept_back).select("text", "toxic").mapInArrow(judged, "toxic long, whole double, passage double").toPandas()
-    curve = fit_curve(seen[["whole", "passage"]].to_numpy(float), seen["toxic"].to_numpy(float)) if len(seen) else np.array([-5.0, 0, 0])
+                                             ["toxic", "whole", "strongest"])
+    sample = labelled.where(kept_back).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(curve_documents)
+    seen = (labelled.join(sample, "doc_id", "left_semi").select("text", "toxic")
+            .mapInArrow(judged, "toxic long, whole double, strongest double").toPandas())
+    curve = fit_curve(seen[["whole", "strongest"]].to_numpy(float), seen["toxic"].to_numpy(float)) if len(seen) else np.array([-5.0, 0, 0])
     return model._replace(curve=curve)
 
 
@@ -176,7 +271,8 @@ def remainder(doc_id: Column, divisor: int) -> Column:
 def toxicity_scores_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of every document; one in four labelled documents is held out of the learning.
 
-    Returns ``doc_id, held_out, score, predicted`` (1 from a score of 0.3).
+    Returns ``doc_id, held_out, score, predicted`` (1 from a score of 0.3);
+    no documents give no rows.
     """
     documents, held_out = read_corpus(spark, source_dir, "documents"), remainder(F.col("doc_id"), 4) == 2
     model = fit_toxicity(documents, read_corpus(spark, source_dir, "labels").where(~held_out))

@@ -44,6 +44,33 @@ def test_toxicity_on_unseen_texts(spark):
     assert test.select(toxicity(F.col("text"), nothing, spark).alias("score")).where("score > 0.3").isEmpty()
 
 
+def test_rare_and_inflected_insults_in_two_languages(spark):
+    # Made-up insults: 40 of them, each in about one toxic text in 13 and with changing endings.
+    rng, rows = random.Random(7), []
+    stems = {lang: ["".join(rng.choices("bdfgjkmnz", k=3)) + rng.choice("aeiou") + rng.choice("xqwy") for _ in range(20)] for lang in SYLLABLES}
+    for i, text, lang, *_ in _documents(4000, 8):
+        words, toxic = text.lower().split(" "), int(rng.random() < 0.15)
+        for _ in range(3 * toxic):
+            words.insert(rng.randrange(len(words)), rng.choice(stems[lang]) + rng.choice(SYLLABLES[lang]) * rng.randint(0, 2))
+        rows.append((i, " ".join(words), lang, None, toxic, None))
+    train, test = spark.createDataFrame(rows[:3000], SHAPE), spark.createDataFrame(rows[3000:], SHAPE)
+    scores = test.select("lang", "toxic", toxicity(F.col("text"), fit_toxicity(train, train), spark).alias("score")).collect()
+    for lang in SYLLABLES:
+        for toxic in (0, 1):
+            right = [(r.score >= 0.3) == bool(toxic) for r in scores if (r.lang, r.toxic) == (lang, toxic)]
+            assert sum(right) / len(right) > 0.97
+
+
+def test_a_very_long_text_scores_like_its_parts(spark):
+    # Made-up words and insults, repeated far beyond a block of text.
+    train = spark.createDataFrame(_documents(900, 1), SHAPE)
+    model = fit_toxicity(train, train)
+    harmless, toxic = "kalomi tulo remi " * 100_000, "kalomi tulo remi " * 100_000 + "grobian trottel halunke " * 3_000
+    table = spark.createDataFrame([(harmless,), (toxic,)], "text string")
+    low, high = [r.score for r in table.select(toxicity(F.col("text"), model, spark).alias("score")).collect()]
+    assert low < 0.3 < high
+
+
 def test_language_of_unseen_texts(spark):
     train, test = spark.createDataFrame(_documents(600, 3), SHAPE), spark.createDataFrame(_documents(300, 4) + ODD, SHAPE)
     found = language(F.col("text"), fit_languages(train), spark)
