@@ -33,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.hash_filter import texts_of
 from ledgerline.llm.tables import Workspace, read_corpus
 from ledgerline.llm.text_bytes import WordHasher, lower_ascii, mix, rows_of_words, white_space
 from ledgerline.operators.components import link_components
@@ -164,6 +165,28 @@ def _promising(threshold: float, miss_probability: float):
     return run
 
 
+def _rivals(rows: pd.DataFrame, group: np.ndarray, i: int) -> np.ndarray:
+    """Rows after row ``i`` that stand in another group; between two tiles, only those of the other tile."""
+    within = rows["low_tile"].iloc[0] == rows["high_tile"].iloc[0]
+    ids, tile = rows["doc_id"].to_numpy(), rows["tile"].to_numpy()
+    return np.flatnonzero((group != group[i]) & (ids > ids[i]) & (within | (tile != tile[i])))
+
+
+def _with_rivals(percent: int, miss_probability: float):
+    """Pandas function: the rows of a pair of tiles that may be similar to one of another group."""
+    pairs = PairFilter(percent / 100, miss_probability)
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        group, signatures, found = rows["component"].to_numpy(), _unpacked(rows["signature"]), np.zeros(len(rows), bool)
+        for i in range(len(rows)):
+            others = _rivals(rows, group, i)
+            similar = others[pairs.survivors(signatures[i], signatures[others])]
+            found[similar] = True
+            found[i] |= len(similar) > 0
+        return rows[found]
+    return run
+
+
 def _joining_links(percent: int, miss_probability: float):
     """Pandas function: confirmed links between different groups of one pair of tiles.
 
@@ -172,11 +195,10 @@ def _joining_links(percent: int, miss_probability: float):
     pairs = PairFilter(percent / 100, miss_probability)
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        ids, group, tile = (rows[name].to_numpy() for name in ("doc_id", "component", "tile"))
+        ids, group = rows["doc_id"].to_numpy(), rows["component"].to_numpy().copy()
         signatures, sets, links = _unpacked(rows["signature"]), rows["shingles"].to_numpy(), []
-        group, within = group.copy(), rows["low_tile"].iloc[0] == rows["high_tile"].iloc[0]
         for i in range(len(ids)):
-            others = np.flatnonzero((group != group[i]) & (ids > ids[i]) & (within | (tile != tile[i])))
+            others = _rivals(rows, group, i)
             for j in others[pairs.survivors(signatures[i], signatures[others])].tolist():
                 if group[j] != group[i]:
                     shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
@@ -228,7 +250,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
                      .where("members > 1"))
     members = work.store(buckets.join(met, "bucket"))
     candidates = members.select("doc_id").distinct()
-    sets = work.store(documents.select("doc_id", "text").join(candidates, "doc_id", "left_semi")
+    sets = work.store(texts_of(documents, candidates).join(candidates, "doc_id", "left_semi")
                       .mapInArrow(_sets(shingle_words), "doc_id long, shingles array<long>"))
 
     stars = members.where("doc_id <> pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct()
@@ -253,7 +275,8 @@ def _links_between_groups(members: DataFrame, groups: DataFrame, signatures: Dat
     Buckets with the same documents count once.  A bucket's documents are
     dealt over tiles of about ``TILE`` rows and each pair of tiles meets under
     a key of its own, so no task holds a bucket; a task returns fewer links
-    than it has documents.
+    than it has documents.  Tiles first meet with signatures alone, and only
+    documents with a likely partner in another group bring their full sets.
     """
     grouped = work.store(members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                          .withColumn("component", F.coalesce("component", "doc_id")))
@@ -262,12 +285,13 @@ def _links_between_groups(members: DataFrame, groups: DataFrame, signatures: Dat
              .where("low <> high").groupBy("content").agg(F.min("bucket").alias("bucket")).select("bucket"))
     tiles = F.ceil(F.col("members") / TILE).cast("int")
     dealt = (grouped.join(work.store(split), "bucket").join(signatures.select("doc_id", "signature"), "doc_id")
-             .join(sets, "doc_id")
              .withColumn("tile", F.pmod(F.xxhash64("doc_id"), tiles).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
              .select("bucket", F.least("tile", "other").alias("low_tile"), F.greatest("tile", "other").alias("high_tile"),
-                     "tile", "doc_id", "component", "signature", "shingles"))
-    return (dealt.groupBy("bucket", "low_tile", "high_tile")
+                     "tile", "doc_id", "component", "signature"))
+    meeting = ["bucket", "low_tile", "high_tile"]
+    likely = work.store(dealt.groupBy(*meeting).applyInPandas(_with_rivals(percent, miss_probability), dealt.schema))
+    return (likely.join(sets, "doc_id").groupBy(*meeting)
             .applyInPandas(_joining_links(percent, miss_probability), "a long, b long"))
 
 
