@@ -14,8 +14,8 @@ frequent is kept in a table of fixed size, by hash.  Parts that share a place
 there can activate a phrase needlessly or early, but a phrase is always counted
 for one full cycle: counts are exact.
 
-Phrases travel as 64-bit hashes.  Texts are read once more at the end, to name
-the frequent ones.
+Phrases travel as 64-bit hashes, each with the smallest id of its documents.
+At the end those documents are read once more, to name the frequent phrases.
 """
 
 from __future__ import annotations
@@ -136,27 +136,34 @@ def _counted(step: int, active_from):
     phrase without words.
     """
     def added_up(gathered: list) -> pa.RecordBatch:
-        hashes, uses = np.unique(np.concatenate(gathered), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(uses)], ["phrase", "uses"])
+        hashes, documents = (np.concatenate(part) for part in zip(*gathered))
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else order
+        uses = np.diff(np.append(first, len(hashes)))
+        documents = np.minimum.reduceat(documents[order], first) if len(first) else documents
+        return pa.RecordBatch.from_arrays(
+            [pa.array(hashes[first].view(np.int64)), pa.array(uses), pa.array(documents)], ["phrase", "uses", "document"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ready, gathered, size = active_from.value, [], 0
         for batch in batches:
-            languages = _language_hashes(batch)
+            languages, documents = _language_hashes(batch), batch.column("document").to_numpy()
             for words in words_of(batch.column("text")):
-                parts = None
+                parts, documents_of = None, documents[words.rows]
                 for length, hashes, within in phrase_hashes(words, languages):
                     counts = within.copy()
                     counts[:max(0, words.carried - length + 1)] = False
                     if length == 1:
                         counts &= step < SHARDS
                         if step < SHARDS:
-                            gathered.append(mix(languages[words.rows[words.carried:]]) >> np.uint64(3))
+                            gathered.append((mix(languages[words.rows[words.carried:]]) >> np.uint64(3),
+                                             documents_of[words.carried:]))
                     else:
                         since = ready[_place(parts)]
                         since = np.where((since[:-1] > 0) & (since[1:] > 0), np.maximum(since[:-1], since[1:]), 0)
                         counts &= (since > 0) & (step < since.astype(np.int64) + SHARDS)
-                    gathered.append(hashes[counts])
+                    gathered.append((hashes[counts], documents_of[:len(hashes)][counts]))
                     size += len(words.hashes)
                     parts = hashes
                 if size > GATHERED:
@@ -175,35 +182,31 @@ def _kept(found):
     return run
 
 
-def _named(known):
-    """Arrow function: the words of every phrase that may be frequent, once per task."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, np.uint64)
-        for batch in batches:
-            languages, names = _language_hashes(batch), batch.column("lang")
-            for words in words_of(batch.column("text")):
-                found, rows, texts = [], [], []
-                if len(words.rows):
-                    own, first = np.unique(mix(languages[words.rows]) >> np.uint64(3), return_index=True)
-                    new = ~np.isin(own, seen)
-                    found.append(own[new])
-                    rows += words.rows[first[new]].tolist()
-                    texts += [""] * int(new.sum())
-                for length, hashes, within in phrase_hashes(words, languages):
-                    at = np.flatnonzero(within)
-                    at = at[known.value.may_hold(hashes[at])]
-                    own, first = np.unique(hashes[at], return_index=True)
-                    new = ~np.isin(own, seen)
-                    found.append(own[new])
-                    rows += words.rows[at[first[new]]].tolist()
-                    texts += [words.text(i, length) for i in at[first[new]].tolist()]
-                if rows:
-                    hashes = np.concatenate(found)
-                    seen = np.union1d(seen, hashes)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(hashes.view(np.int64)), names.take(pa.array(rows)), pa.array(texts, pa.string())],
-                        ["phrase", "lang", "words"])
-    return run
+def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow function: the words of the phrases that are to be named from each document."""
+    for batch in batches:
+        languages, names = _language_hashes(batch), batch.column("lang")
+        wanted = np.unique(batch.column("phrases").flatten().to_numpy().view(np.uint64))
+        missing = np.ones(len(wanted), bool)
+        found, rows, texts = [], [], []
+
+        def name(hashes: np.ndarray, words: Words, length: int) -> None:
+            place = np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)
+            at = np.flatnonzero((wanted[place] == hashes) & missing[place])
+            own, first = np.unique(place[at], return_index=True)
+            missing[own] = False
+            found.append(wanted[own])
+            rows.extend(words.rows[at[first]].tolist())
+            texts.extend(words.text(i, length) for i in at[first].tolist())
+
+        for words in words_of(batch.column("text")):
+            name(mix(languages[words.rows]) >> np.uint64(3), words, 0)
+            for length, hashes, within in phrase_hashes(words, languages):
+                name(np.where(within, hashes, np.uint64(0)), words, length)
+        if rows:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(found).view(np.int64)), names.take(pa.array(rows)), pa.array(texts, pa.string())],
+                ["phrase", "lang", "words"])
 
 
 def phrase_counts(documents: DataFrame, least: int) -> DataFrame:
@@ -215,15 +218,18 @@ def phrase_counts(documents: DataFrame, least: int) -> DataFrame:
     work = Workspace(spark, "collocations")
     lang = F.coalesce("lang", F.lit("und"))
     texts = documents.where(F.length("text") > 0).select(
-        lang.alias("lang"), F.xxhash64(lang).alias("language"), "text", F.pmod(F.xxhash64("doc_id"), F.lit(SHARDS)).alias("shard"))
+        lang.alias("lang"), F.xxhash64(lang).alias("language"), "text",
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("document"),
+        F.pmod(F.xxhash64("doc_id"), F.lit(SHARDS)).alias("shard"))
     shards = work.store(texts, "shard")
 
     length, share = F.shiftrightunsigned("phrase", _LENGTH_BITS).cast("int"), -(-least // SHARDS)
+    columns, added = "phrase long, uses long, document long", (F.sum("uses").alias("uses"), F.min("document").alias("document"))
     active_from, counts, step, last = np.zeros(BITS, np.uint8), [], 0, 0
     while step < last + SHARDS:
-        shard = shards.where(F.col("shard") == step % SHARDS).select("language", "text")
-        found = work.store(shard.mapInArrow(_counted(step, spark.sparkContext.broadcast(active_from)), "phrase long, uses long")
-                           .groupBy("phrase").agg(F.sum("uses").alias("uses")))
+        shard = shards.where(F.col("shard") == step % SHARDS).select("language", "text", "document")
+        found = work.store(shard.mapInArrow(_counted(step, spark.sparkContext.broadcast(active_from)), columns)
+                           .groupBy("phrase").agg(*added))
         counts.append(found)
         frequent = hash_filter(found.where((F.col("uses") >= share) & length.between(1, LONGEST - 1)), F.col("phrase"))
         fresh = (np.unpackbits(frequent.bits, bitorder="little") > 0) & (active_from == 0)
@@ -235,11 +241,12 @@ def phrase_counts(documents: DataFrame, least: int) -> DataFrame:
     for found in counts[1:]:
         every = every.unionByName(found)
     frequent = hash_filter(every.where((F.col("uses") >= share) | (length == 0)), F.col("phrase"))
-    totals = work.store(every.mapInArrow(_kept(spark.sparkContext.broadcast(frequent)), "phrase long, uses long")
-                        .groupBy("phrase").agg(F.sum("uses").alias("uses")).withColumn("length", length)
+    totals = work.store(every.mapInArrow(_kept(spark.sparkContext.broadcast(frequent)), columns)
+                        .groupBy("phrase").agg(*added).withColumn("length", length)
                         .where((F.col("uses") >= least) | (F.col("length") == 0)))
-    known = spark.sparkContext.broadcast(hash_filter(totals, F.col("phrase")))
-    names = (shards.select("language", "lang", "text").mapInArrow(_named(known), "phrase long, lang string, words string")
+    phrases = totals.groupBy("document").agg(F.collect_list("phrase").alias("phrases"))
+    names = (shards.select("document", "language", "lang", "text").join(phrases, "document")
+             .select("language", "lang", "text", "phrases").mapInArrow(_named, "phrase long, lang string, words string")
              .groupBy("phrase").agg(F.min("lang").alias("lang"), F.min("words").alias("words")))
     return work.store(totals.join(names, "phrase").select("lang", "words", "length", "uses"))
 
