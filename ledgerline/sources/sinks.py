@@ -10,11 +10,16 @@ from pyspark.errors import AnalysisException
 
 
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish a transformation under a name without storing rows."""
+    """Name a transformation without storing rows; it reads the files that were there when ``df`` was made."""
     df.createOrReplaceTempView(name)
     return df
 
 
+def publish_view(spark: SparkSession, name: str, query: str) -> None:
+    """Publish SQL text under a name; every read resolves it again, so it sees rows that arrived since."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+
+
 def materialize_table(df: DataFrame, target: str) -> DataFrame:
     """Rebuild a stored table in full and return it as read back."""
     df.write.mode("overwrite").parquet(target)
