@@ -10,12 +10,14 @@ all lengths are therefore counted side by side.
 A part counts as frequent once a single shard holds its share of the
 threshold.  A phrase that reaches the threshold over all shards reaches that
 share in one of them at least, so none is missed.  When each part turned out
-frequent is kept in a table of fixed size, by hash.  Parts that share a place
-there can activate a phrase needlessly or early, but a phrase is always counted
-for one full cycle: counts are exact.
+frequent is kept in a table by hash, which is larger for a larger corpus.  Parts
+that share a place there can activate a phrase needlessly or early, but a phrase
+is always counted for one full cycle: counts are exact.
 
 Phrases travel as 64-bit hashes, each with the smallest id of its documents.
-At the end those documents are read once more, to name the frequent phrases.
+Counting tasks hand them on as arrays, one for each range of hashes, as most
+phrases are rare and a row for each would cost more than counting it.  At the
+end the documents are read once more, to name the frequent phrases.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.hash_filter import BITS, hash_filter
+from ledgerline.llm.hash_filter import HashFilter, hash_filter
 from ledgerline.llm.tables import Workspace, read_corpus
 from ledgerline.llm.text_bytes import WordHasher, blocks, lower_ascii, mix
 
@@ -37,6 +39,10 @@ SHARDS = 4
 LONGEST = 4
 #: Hashes that a task gathers before it adds them up and hands them on.
 GATHERED = 1 << 21
+#: Bytes of text for each place of the table of frequent parts, and the largest such table.
+PLACE_BYTES, MOST_PLACES = 64, 1 << 27
+#: Bytes of a shard's text for each range of hashes that is added up at once.
+RANGE_BYTES = 1 << 23
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 #: The top three bits of a phrase's hash hold its number of words.
 _LENGTH_BITS = 61
@@ -124,11 +130,36 @@ def _language_hashes(batch: pa.RecordBatch) -> np.ndarray:
     return batch.column("language").to_numpy().view(np.uint64)
 
 
-def _place(hashes: np.ndarray) -> np.ndarray:
-    return (hashes % np.uint64(BITS)).astype(np.int64)
+def _place(hashes: np.ndarray, places: int) -> np.ndarray:
+    return (hashes & np.uint64(places - 1)).astype(np.int64)
 
 
-def _counted(step: int, active_from):
+_COUNTS = {"phrases": np.uint64, "uses": np.int64, "documents": np.int64}
+_RANGES = "range int, phrases binary, uses binary, documents binary"
+
+
+def _added_up(phrases: np.ndarray, uses: np.ndarray, documents: np.ndarray) -> list[np.ndarray]:
+    """Each phrase once, in order, with its uses and its smallest document."""
+    order = np.argsort(phrases)
+    phrases = phrases[order]
+    first = np.flatnonzero(np.concatenate([[True], phrases[1:] != phrases[:-1]]))
+    return [phrases[first], np.add.reduceat(uses[order], first), np.minimum.reduceat(documents[order], first)]
+
+
+def _in_ranges(counts: list[np.ndarray], range_bits: int) -> pa.RecordBatch:
+    """A row for each length and range of hashes, with the arrays of its counts."""
+    ranges = (counts[0] >> np.uint64(_LENGTH_BITS - range_bits)).astype(np.int32)
+    first = np.flatnonzero(np.concatenate([[True], ranges[1:] != ranges[:-1]]))
+    bounds = pa.py_buffer((np.append(first, len(ranges)) * 8).astype(np.int32))
+    arrays = [pa.Array.from_buffers(pa.binary(), len(first), [None, bounds, pa.py_buffer(np.ascontiguousarray(x))]) for x in counts]
+    return pa.RecordBatch.from_arrays([pa.array(ranges[first]), *arrays], ["range", *_COUNTS])
+
+
+def _from_ranges(rows: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(rows.column(name).to_pylist()), kind) for name, kind in _COUNTS.items()]
+
+
+def _counted(step: int, active_from, range_bits: int):
     """Arrow function: occurrences of the phrases that are active while shard number ``step`` is scanned.
 
     ``active_from`` holds, per place, the first step that can use a part
@@ -136,49 +167,67 @@ def _counted(step: int, active_from):
     phrase without words.
     """
     def added_up(gathered: list) -> pa.RecordBatch:
-        hashes, documents = (np.concatenate(part) for part in zip(*gathered))
-        order = np.argsort(hashes)
-        hashes = hashes[order]
-        first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else order
-        uses = np.diff(np.append(first, len(hashes)))
-        documents = np.minimum.reduceat(documents[order], first) if len(first) else documents
-        return pa.RecordBatch.from_arrays(
-            [pa.array(hashes[first].view(np.int64)), pa.array(uses), pa.array(documents)], ["phrase", "uses", "document"])
+        return _in_ranges(_added_up(*(np.concatenate(part) for part in zip(*gathered))), range_bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ready, gathered, size = active_from.value, [], 0
         for batch in batches:
             languages, documents = _language_hashes(batch), batch.column("document").to_numpy()
             for words in words_of(batch.column("text")):
-                parts, documents_of = None, documents[words.rows]
+                since_parts, documents_of = None, documents[words.rows]
                 for length, hashes, within in phrase_hashes(words, languages):
                     counts = within.copy()
                     counts[:max(0, words.carried - length + 1)] = False
                     if length == 1:
                         counts &= step < SHARDS
                         if step < SHARDS:
-                            gathered.append((mix(languages[words.rows[words.carried:]]) >> np.uint64(3),
-                                             documents_of[words.carried:]))
+                            rows, uses = np.unique(words.rows[words.carried:], return_counts=True)
+                            gathered.append((mix(languages[rows]) >> np.uint64(3), uses, documents[rows]))
                     else:
-                        since = ready[_place(parts)]
-                        since = np.where((since[:-1] > 0) & (since[1:] > 0), np.maximum(since[:-1], since[1:]), 0)
+                        since = np.where((since_parts[:-1] > 0) & (since_parts[1:] > 0),
+                                         np.maximum(since_parts[:-1], since_parts[1:]), 0)
                         counts &= (since > 0) & (step < since.astype(np.int64) + SHARDS)
-                    gathered.append((hashes[counts], documents_of[:len(hashes)][counts]))
-                    size += len(words.hashes)
-                    parts = hashes
+                    found = hashes[counts]
+                    if len(found):
+                        found = [found, np.ones(len(found), np.int64), documents_of[:len(hashes)][counts]]
+                        # Words repeat so often that adding them up here saves sorting them all at once.
+                        gathered.append(_added_up(*found) if length == 1 else found)
+                        size += len(gathered[-1][0])
+                    if length < LONGEST:
+                        since_parts = ready[_place(hashes, len(ready))]
                 if size > GATHERED:
                     yield added_up(gathered)
                     gathered, size = [], 0
-        if gathered:
+        if size:
             yield added_up(gathered)
     return run
 
 
+def _range_total(rows: pa.Table) -> pa.Table:
+    """The counts of one range, each phrase once."""
+    arrays = [pa.array([x.tobytes()], pa.binary()) for x in _added_up(*_from_ranges(rows))]
+    return pa.Table.from_arrays([rows.column("range").slice(0, 1).combine_chunks(), *arrays], ["range", *_COUNTS])
+
+
+def _frequent(share: int, longest: int):
+    """Arrow function: the phrases of up to ``longest`` words with ``share`` uses in a shard, and totals of words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            phrases, uses, _ = _from_ranges(batch)
+            length = phrases >> np.uint64(_LENGTH_BITS)
+            phrases = phrases[((uses >= share) | (length == 0)) & (length <= longest)]
+            yield pa.RecordBatch.from_arrays([pa.array(phrases.view(np.int64))], ["phrase"])
+    return run
+
+
 def _kept(found):
-    """Arrow function: drops the counts of phrases that were frequent in no shard."""
+    """Arrow function: a row for each count, without phrases that were frequent in no shard."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(found.value.may_hold(batch.column("phrase").to_numpy())))
+            phrases, uses, documents = _from_ranges(batch)
+            kept = found.value.may_hold(phrases)
+            yield pa.RecordBatch.from_arrays([pa.array(x[kept]) for x in (phrases.view(np.int64), uses, documents)],
+                                             ["phrase", "uses", "document"])
     return run
 
 
@@ -223,26 +272,32 @@ def phrase_counts(documents: DataFrame, least: int) -> DataFrame:
         F.pmod(F.xxhash64("doc_id"), F.lit(SHARDS)).alias("shard"))
     shards = work.store(texts, "shard")
 
-    length, share = F.shiftrightunsigned("phrase", _LENGTH_BITS).cast("int"), -(-least // SHARDS)
-    columns, added = "phrase long, uses long, document long", (F.sum("uses").alias("uses"), F.min("document").alias("document"))
-    active_from, counts, step, last = np.zeros(BITS, np.uint8), [], 0, 0
+    size = shards.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    places = min(MOST_PLACES, 1 << max(20, (size // PLACE_BYTES).bit_length()))
+    range_bits = max(4, (size // SHARDS // RANGE_BYTES).bit_length())
+
+    def frequent(counts: DataFrame, longest: int) -> HashFilter:
+        return hash_filter(counts.mapInArrow(_frequent(-(-least // SHARDS), longest), "phrase long"), F.col("phrase"), places)
+
+    active_from, counts, step, last = np.zeros(places, np.uint8), [], 0, 0
     while step < last + SHARDS:
         shard = shards.where(F.col("shard") == step % SHARDS).select("language", "text", "document")
-        found = work.store(shard.mapInArrow(_counted(step, spark.sparkContext.broadcast(active_from)), columns)
-                           .groupBy("phrase").agg(*added))
+        sent = spark.sparkContext.broadcast(active_from)
+        found = work.store(shard.mapInArrow(_counted(step, sent, range_bits), _RANGES).groupBy("range").applyInArrow(_range_total, _RANGES))
+        sent.unpersist()
         counts.append(found)
-        frequent = hash_filter(found.where((F.col("uses") >= share) & length.between(1, LONGEST - 1)), F.col("phrase"))
-        fresh = (np.unpackbits(frequent.bits, bitorder="little") > 0) & (active_from == 0)
+        fresh = (np.unpackbits(frequent(found, LONGEST - 1).bits, bitorder="little") > 0) & (active_from == 0)
         step += 1
-        active_from = np.where(fresh, np.uint8(step), active_from)
+        active_from[fresh] = step
         last = step if fresh.any() else last
 
     every = counts[0]
     for found in counts[1:]:
         every = every.unionByName(found)
-    frequent = hash_filter(every.where((F.col("uses") >= share) | (length == 0)), F.col("phrase"))
-    totals = work.store(every.mapInArrow(_kept(spark.sparkContext.broadcast(frequent)), columns)
-                        .groupBy("phrase").agg(*added).withColumn("length", length)
+    known = spark.sparkContext.broadcast(frequent(every, LONGEST))
+    totals = work.store(every.mapInArrow(_kept(known), "phrase long, uses long, document long")
+                        .groupBy("phrase").agg(F.sum("uses").alias("uses"), F.min("document").alias("document"))
+                        .withColumn("length", F.shiftrightunsigned("phrase", _LENGTH_BITS).cast("int"))
                         .where((F.col("uses") >= least) | (F.col("length") == 0)))
     phrases = totals.groupBy("document").agg(F.collect_list("phrase").alias("phrases"))
     names = (shards.select("document", "language", "lang", "text").join(phrases, "document")

@@ -2,8 +2,8 @@
 
 It never misses a key of the table.  Other keys pass by chance, more of them
 the more keys the table has, so a join has to follow; the bitmap only saves
-that join's shuffle from rows that cannot match.  Its size does not depend on
-the table, which makes it safe to send to every task.
+that join's shuffle from rows that cannot match.  Its size is given beforehand,
+which makes it safe to send to every task.
 """
 
 from __future__ import annotations
@@ -28,17 +28,20 @@ class HashFilter(NamedTuple):
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         """Which of the 64-bit keys may be in the table."""
-        at = keys.view(np.uint64) % np.uint64(BITS)
+        at = keys.view(np.uint64) & np.uint64(8 * len(self.bits) - 1)
         return (self.bits[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
-def hash_filter(table: DataFrame, key: Column) -> HashFilter:
-    """The filter of a column of well-spread longs; at most 256 rows of 4 KB reach the driver."""
-    # 2^64 is a multiple of BITS, so the remainder is the same for signed and unsigned keys.
-    place = F.pmod(key, F.lit(BITS)) + 1
+def hash_filter(table: DataFrame, key: Column, size: int = BITS) -> HashFilter:
+    """The filter of a column of well-spread longs, of ``size`` bits (a power of two from 2^15 on).
+
+    Only the filter itself reaches the driver, in rows of 4 KB.
+    """
+    # 2^64 is a multiple of the size, so the remainder is the same for signed and unsigned keys.
+    place = F.pmod(key, F.lit(size)) + 1
     rows = (table.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("row"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).where("row is not null").collect())
-    bits = np.zeros((BITS // _ROW_BITS, _ROW_BITS // 8), np.uint8)
+    bits = np.zeros((size // _ROW_BITS, _ROW_BITS // 8), np.uint8)
     for row in rows:
         bits[row["row"] - 1] = np.frombuffer(row["bits"], np.uint8)
     return HashFilter(bits.ravel())

@@ -6,7 +6,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from ledgerline.llm.collocations import collocations
+from ledgerline.llm.hash_filter import hash_filter
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
@@ -59,3 +62,11 @@ def test_equals_counting_at_once(spark):
 
 def test_no_documents(spark):
     assert collocations(spark.createDataFrame([], "doc_id long, text string, lang string")).count() == 0
+
+
+def test_a_larger_filter_keeps_many_keys_apart(spark):
+    keys = spark.range(3_000_000).select(F.xxhash64("id").alias("key"))
+    others = spark.range(5_000_000, 5_100_000).select(F.xxhash64("id").alias("key")).toPandas()["key"].to_numpy()
+    found = hash_filter(keys, F.col("key"), 1 << 26)
+    assert found.may_hold(keys.limit(1000).toPandas()["key"].to_numpy()).all()
+    assert found.may_hold(others).mean() < 0.06
