@@ -1,9 +1,10 @@
 """Structured Streaming versions of the run-log, feed and monthly-mart jobs.
 
-Each job reads a source folder as a file stream, keeps its state in the
-streaming state store, and writes through ``foreachBatch`` into tables whose
-every write is keyed by the micro-batch id, so a micro-batch that is
-re-executed after a failure overwrites exactly what it wrote before.  The
+Each job reads a source folder as a file stream and writes through
+``foreachBatch`` into tables whose every write is keyed by the micro-batch id,
+so a micro-batch that is re-executed after a failure overwrites exactly what it
+wrote before.  What a job has to remember is kept in the streaming state store
+or in such tables.  The
 checkpoint and the tables live in one workspace folder; starting a job again
 on the same workspace resumes where it stopped without losing or repeating
 input.
@@ -13,10 +14,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerline.operators.dedup import latest_per_key
 from ledgerline.operators.metrics import MONEY
@@ -25,13 +24,10 @@ from ledgerline.sources import feeds
 from ledgerline.sources.schemas import SOURCES
 from ledgerline.sources.sinks import materialize_table, read_if_exists, write_partitioned
 from ledgerline.sources.tables import new_workspace, source_path
-from ledgerline.streaming import state_fns
-from ledgerline.streaming.state_fns import (
-    AMOUNT_PARTS, CONTRIBUTION_SCHEMA, COUNT_PARTS, DAY_PARTS, DEAL_STATE, deal_state_fn,
-)
 
-# The state functions travel to the Python workers by value.
-cloudpickle.register_pickle_by_value(state_fns)
+COUNT_PARTS = ["deals", "open", "closed", "won", "lost", "other", "nonzero", "aged", "contacted"]
+AMOUNT_PARTS = ["effective", "weighted", "nonzero_sum"]
+DAY_PARTS = ["age_sum", "contact_sum"]
 
 
 def stream_source(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -170,20 +166,39 @@ def _contributions(enriched: DataFrame) -> DataFrame:
         flag(eff != 0).alias("nonzero"),
         flag(F.col("deal_age_days").isNotNull()).alias("aged"),
         flag(F.col("days_since_last_contact").isNotNull()).alias("contacted"),
-        eff.cast("string").alias("effective"),
-        F.col("weighted_pipeline_amount").cast("string").alias("weighted"),
-        F.when(eff != 0, eff).otherwise(F.lit(0).cast(MONEY)).cast("string").alias("nonzero_sum"),
+        eff.cast(MONEY).alias("effective"),
+        F.col("weighted_pipeline_amount").cast(MONEY).alias("weighted"),
+        F.when(eff != 0, eff).otherwise(F.lit(0)).cast(MONEY).alias("nonzero_sum"),
         F.coalesce(F.col("deal_age_days"), F.lit(0)).cast("long").alias("age_sum"),
         F.coalesce(F.col("days_since_last_contact"), F.lit(0)).cast("long").alias("contact_sum"),
     )
 
 
+def deal_changes(arrived: DataFrame, known: DataFrame | None, epoch_id: int) -> DataFrame:
+    """What a micro-batch changes: the new share of each deal it updates (sign 1) and the old one (sign -1).
+
+    ``known`` holds the changes of earlier micro-batches, with their ``epoch``.
+    A deal's newest row there is the one that counts so far; an older or
+    repeated row that arrives later changes nothing.
+    """
+    latest = [F.col(c).desc_nulls_last() for c in ("extracted", "updated", "modified")] + [F.col("raw_id").asc_nulls_first()]
+    rows = latest_per_key(arrived, ["deal_id"], latest).withColumn("epoch", F.lit(epoch_id).cast("long"))
+    if known is None:
+        return rows.withColumn("sign", F.lit(1)).drop("epoch")
+    earlier = known.where((F.col("epoch") < epoch_id) & (F.col("sign") > 0)).drop("sign")
+    newest_first = Window.partitionBy("deal_id").orderBy(*latest, "epoch")
+    place, newer = F.row_number().over(newest_first), F.lag("epoch").over(newest_first)
+    sign = (F.when((F.col("place") == 1) & (F.col("epoch") == epoch_id), F.lit(1))
+            .when((F.col("place") == 2) & (F.col("newer") == epoch_id), F.lit(-1)))
+    return (rows.unionByName(earlier).withColumns({"place": place, "newer": newer}).withColumn("sign", sign)
+            .where("sign is not null").drop("place", "newer", "epoch"))
+
+
 def _signed_totals(signed: DataFrame) -> DataFrame:
     s = F.col("sign")
     aggs = [F.sum(s * F.col(p)).cast("long").alias(p) for p in COUNT_PARTS]
     # Multiplying by the sign would cost decimal places.
-    amounts = {a: F.col(a).cast(MONEY) for a in AMOUNT_PARTS}
-    aggs += [F.sum(F.when(s < 0, -x).otherwise(x)).cast(MONEY).alias(a) for a, x in amounts.items()]
+    aggs += [F.sum(F.when(s < 0, -F.col(a)).otherwise(F.col(a))).cast(MONEY).alias(a) for a in AMOUNT_PARTS]
     aggs += [F.sum(s * F.col(d)).cast("long").alias(d) for d in DAY_PARTS]
     return signed.groupBy(F.date_from_unix_date("month_day").alias("created_month")).agg(*aggs)
 
@@ -209,22 +224,23 @@ def monthly_deal_mart_stream(spark: SparkSession, raw: DataFrame, home: str, as_
     """Keep the monthly mart current as extractions stream in.
 
     Rows are typed and enriched as they arrive (every enriched column is a
-    function of its row).  The state store keeps, per deal, the newest row's
-    ordering keys and its additive share of its month; a newer row emits a
+    function of its row).  A log of changes keeps, per deal, the newest row's
+    ordering keys and its additive share of its month; a newer row adds a
     retraction of the old share and the new share.  Each micro-batch writes
     its signed monthly totals to a log partitioned by month and batch, then
     recomputes only the months it touched from that log and overwrites
     those month partitions of the mart.
     """
     enriched = sales.enriched_deals(sales.type_deals(raw), as_of, carry=("airbyte_raw_id", "hs_last_modified_at"))
-    signed = _contributions(enriched).groupBy("deal_id").applyInPandasWithState(
-        deal_state_fn(), CONTRIBUTION_SCHEMA, DEAL_STATE, "append", GroupStateTimeout.NoTimeout)
-
-    deltas = EpochLog(f"{home}/monthly_deltas", "created_month")
+    changes, deltas = EpochLog(f"{home}/deal_changes"), EpochLog(f"{home}/monthly_deltas", "created_month")
     mart_path = f"{home}/monthly_deal_mart"
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        totals = _signed_totals(batch).persist()
+        changes.write(deal_changes(batch, changes.read(spark), epoch_id), epoch_id)
+        changed = changes.read(spark)
+        if changed is None:
+            return
+        totals = _signed_totals(changed.where(F.col("epoch") == epoch_id)).persist()
         deltas.write(totals, epoch_id)
         touched = [r[0] for r in totals.select("created_month").distinct().collect()]
         totals.unpersist()
@@ -240,7 +256,7 @@ def monthly_deal_mart_stream(spark: SparkSession, raw: DataFrame, home: str, as_
             *[F.sum(c).alias(c) for c in COUNT_PARTS + AMOUNT_PARTS + DAY_PARTS])
         write_partitioned(_mart_rows(summed), mart_path, ["created_month"])
 
-    _run(signed.writeStream.outputMode("append").foreachBatch(publish), home)
+    _run(_contributions(enriched).writeStream.foreachBatch(publish), home)
     stored = read_if_exists(spark, mart_path)
     if stored is None:
         return sales.monthly_deal_mart(enriched.sparkSession.createDataFrame([], enriched.schema))

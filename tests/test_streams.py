@@ -7,6 +7,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from ledgerline.plans import catalog_refresh, runlog, sales
 from ledgerline.sources.tables import read_source
@@ -55,6 +56,22 @@ def test_monthly_mart_stream_retracts_and_resumes(spark, tables, scratch):
     _close(_rows(streamed, ("mart_updated_at",)), _rows(batch, ("mart_updated_at",)))
 
 
+def test_a_deal_changes_only_by_a_newer_row(spark):
+    # Made-up deals; each micro-batch brings rows of (deal, extraction time, record id).
+    def step(rows, known, epoch):
+        arrived = spark.createDataFrame([(*r, None, None) for r in rows],
+                                        "deal_id string, extracted long, raw_id string, updated long, modified long")
+        changes = jobs.deal_changes(arrived, known, epoch).withColumn("epoch", F.lit(epoch).cast("long"))
+        return changes, sorted((r.deal_id, r.raw_id, r.sign) for r in changes.collect())
+
+    first, found = step([("a", 1, "r1"), ("a", 3, "r3"), ("b", 5, "r5")], None, 0)
+    assert found == [("a", "r3", 1), ("b", "r5", 1)]
+    second, found = step([("a", 2, "r2"), ("a", 3, "r3"), ("b", 6, "r6"), ("b", 7, "r7"), ("c", 1, "r8")], first, 1)
+    assert found == [("b", "r5", -1), ("b", "r7", 1), ("c", "r8", 1)]
+    assert step([("b", 8, "r9"), ("c", 1, "r8")], first.unionByName(second), 2)[1] == [("b", "r7", -1), ("b", "r9", 1)]
+    assert step([("b", 6, "r6")], first.unionByName(second), 1)[1] == [("b", "r5", -1), ("b", "r6", 1)]
+
+
 def test_feed_stream_loads_each_batch_once_from_any_source(spark, scratch):
     # Made-up payloads: batch 1 has only a second source; batch 2 fails twice until a third source lands.
     good = '[{"id": 1, "title": "lamp", "price": 2.5, "description": "d", "category": "c", "image": "i", "rating": {"rate": 4, "count": 2}}]'
@@ -93,7 +110,6 @@ def test_hourly_run_stream_counts_late_and_repeated_rows(spark, tables, scratch)
     src = _split(folder, "ingestion_runs", f"{scratch}/src", [late_first[: n // 2], late_first[n // 2:], list(range(0, n, 3))])
     streamed = jobs.ingestion_failures_hourly_stream(spark, jobs.stream_source(spark, src, "ingestion_runs", 1),
                                                      f"{scratch}/home")
-    from pyspark.sql import functions as F
     from ledgerline.sources.schemas import INGESTION_RUNS
     runs = spark.read.schema(INGESTION_RUNS).parquet(os.path.join(folder, "ingestion_runs.parquet")).dropDuplicates(["run_id"])
     expected = runs.groupBy(F.date_trunc("hour", "completed_at").alias("window_start")).agg(
