@@ -14,8 +14,7 @@ fitted on labelled documents that the counts have not seen, turns both into a
 chance.
 
 Expressions that occur about as often in toxic texts as any other need no counts
-of their own.  The rest go to a table of fixed size, by hash; where two meet,
-the more telling one stays and the other is scored by its backoff.
+of their own.  All the others are part of the model, at 16 bytes each.
 """
 
 from __future__ import annotations
@@ -41,7 +40,6 @@ DISCOUNT = 0.75
 SHARED_COUNTS = 5.0
 #: Standard deviations from the usual share of toxic documents that make an expression telling.
 TELLING = 2.0
-CELLS = 1 << 21
 STRONGEST = 3
 THRESHOLD = 0.3
 #: Share of labels expected to be wrong.
@@ -96,9 +94,11 @@ def _rows_of_expressions(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
 
 
 class ToxicityModel(NamedTuple):
-    """Discounted counts per cell, the usual share of toxic documents, and the curve's intercept and slopes."""
+    """Discounted counts of the telling expressions, the usual share of toxic documents, and the curve's intercept and slopes."""
 
-    marks: np.ndarray
+    #: Sorted hashes, and a table of the places that they take by their last bits.
+    expressions: np.ndarray
+    places: np.ndarray
     toxic: np.ndarray
     both: np.ndarray
     share: float
@@ -106,13 +106,14 @@ class ToxicityModel(NamedTuple):
 
     def gains(self, expressions: np.ndarray) -> np.ndarray:
         """Per word, the log-likelihood in toxic texts less that in ordinary ones."""
-        cells = (expressions % np.uint64(CELLS)).astype(np.int64)
-        known = self.marks[cells] == (expressions >> np.uint64(32)).astype(np.uint32)
+        likely = self.places[(expressions & np.uint64(len(self.places) - 1)).astype(np.int64)]
         share = np.full(expressions.shape[1], self.share)
         for level in range(len(expressions)):
-            at = np.flatnonzero(known[level])
+            at = np.flatnonzero(likely[level])
             if len(at):
-                cell = cells[level, at]
+                cell = np.minimum(np.searchsorted(self.expressions, expressions[level, at]), len(self.expressions) - 1)
+                known = self.expressions[cell] == expressions[level, at]
+                at, cell = at[known], cell[known]
                 share[at] = (self.toxic[cell] + SHARED_COUNTS * share[at]) / (self.both[cell] + SHARED_COUNTS)
         return np.log(share / (1 - share)) - np.log(self.share / (1 - self.share))
 
@@ -196,8 +197,8 @@ def fit_curve(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return curve
 
 
-def _telling_counts(texts: DataFrame, share: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The cells of :class:`ToxicityModel`; at most one row per cell reaches the driver.
+def _telling_counts(texts: DataFrame, share: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The expressions of :class:`ToxicityModel`, their places and counts; only telling ones reach the driver.
 
     Most pairs of words occur once.  Only those that two toxic documents hold
     are counted in all texts; the others are scored by their second word.
@@ -212,14 +213,12 @@ def _telling_counts(texts: DataFrame, share: float) -> tuple[np.ndarray, np.ndar
     rows = (texts.mapInArrow(_counted(pairs), shape)
             .groupBy("expression").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
             .where((documents > 1) & (distance > TELLING))
-            .groupBy(F.pmod("expression", F.lit(CELLS)).cast("int").alias("cell"))
-            .agg(F.max(F.struct(distance.alias("distance"), "expression", toxic.cast("float").alias("toxic"),
-                                (toxic + ordinary).cast("float").alias("both"))).alias("x"))
-            .select("cell", F.shiftrightunsigned("x.expression", 32).alias("mark"), "x.toxic", "x.both").toPandas())
-    marks, counts, both = np.zeros(CELLS, np.uint32), np.zeros(CELLS, np.float32), np.zeros(CELLS, np.float32)
-    for table, name in ((marks, "mark"), (counts, "toxic"), (both, "both")):
-        table[rows["cell"].to_numpy()] = rows[name].to_numpy()
-    return marks, counts, both
+            .select("expression", toxic.cast("float").alias("toxic"), (toxic + ordinary).cast("float").alias("both")).toPandas())
+    expressions = rows["expression"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(expressions)
+    places = np.zeros(1 << max(16, (8 * len(order)).bit_length()), bool)
+    places[(expressions & np.uint64(len(places) - 1)).astype(np.int64)] = True
+    return expressions[order], places, rows["toxic"].to_numpy(np.float32)[order], rows["both"].to_numpy(np.float32)[order]
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, curve_documents: int = CURVE_DOCUMENTS) -> ToxicityModel:
@@ -237,8 +236,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, curve_documents: int =
     counted = labelled.where(~kept_back)
     toxic, count = counted.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count(F.lit(1))).first()
     share = (toxic + 1) / (count + 2)
-    cells = _telling_counts(counted.select("text", "toxic"), share)
-    model = ToxicityModel(*cells, share, np.zeros(3))
+    telling = _telling_counts(counted.select("text", "toxic"), share)
+    model = ToxicityModel(*telling, share, np.zeros(3))
     sent = documents.sparkSession.sparkContext.broadcast(model)
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

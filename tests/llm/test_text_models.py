@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+from itertools import islice, product
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ledgerline.llm.languages import fit_languages, language
@@ -61,6 +63,18 @@ def test_rare_and_inflected_insults_in_two_languages(spark):
             assert sum(right) / len(right) > 0.97
 
 
+def test_every_telling_word_counts(spark):
+    # 20,000 made-up insults without stems, each in 12 toxic texts of 300.
+    insults = ["".join(letters) for letters in islice(product("bdfgjkmnpqrtvwxz", repeat=4), 20_000)]
+    texts = [[] for _ in range(300)]
+    for i, word in enumerate(insults):
+        for k in range(12):
+            texts[(7 * i + 25 * k) % 300].append(word)
+    rows = [(i, " ".join(words), 1) for i, words in enumerate(texts)] + [(1000 + i, "kalo mitu", 0) for i in range(1500)]
+    train = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert (fit_toxicity(train, train).evidence(pa.array(insults))[:, 0] > 0).all()
+
+
 def test_a_very_long_text_scores_like_its_parts(spark):
     # Made-up words and insults, repeated far beyond a block of text.
     train = spark.createDataFrame(_documents(900, 1), SHAPE)
