@@ -250,7 +250,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
                      .where("members > 1"))
     members = work.store(buckets.join(met, "bucket"))
     candidates = members.select("doc_id").distinct()
-    sets = work.store(texts_of(documents, candidates).join(candidates, "doc_id", "left_semi")
+    # The join is a shuffle at every size: between two Python steps of one stage, each task would hold two Python workers.
+    sets = work.store(texts_of(documents, candidates).join(candidates.hint("merge"), "doc_id", "left_semi")
                       .mapInArrow(_sets(shingle_words), "doc_id long, shingles array<long>"))
 
     stars = members.where("doc_id <> pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct()

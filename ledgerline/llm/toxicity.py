@@ -138,14 +138,19 @@ def _counted(pairs=None):
 
     Without ``pairs``, a broadcast filter of the pairs to count, it counts pairs only.
     """
-    def added_up(gathered: list, toxic: list) -> pa.RecordBatch:
-        found, at = np.unique(np.concatenate(gathered), return_inverse=True)
-        counts = np.bincount(at, np.repeat(toxic, [len(x) for x in gathered]), len(found)).astype(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts), pa.array(np.bincount(at) - counts)],
-                                          ["expression", "toxic", "ordinary"])
+    def added_up(gathered: dict[int, list]) -> Iterator[pa.RecordBatch]:
+        # A batch per label: sorting plain hashes takes a fraction of the memory that it takes to carry labels along.
+        for label, held in gathered.items():
+            if held:
+                hashes = np.concatenate(held)
+                held.clear()
+                found, counts = np.unique(hashes, return_counts=True)
+                none = np.zeros_like(counts)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts if label else none),
+                                                  pa.array(none if label else counts)], ["expression", "toxic", "ordinary"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered, labels, size = [], [], 0
+        gathered, size = {0: [], 1: []}, 0
         for batch in batches:
             toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
             for row, expressions in _rows_of_expressions(batch.column("text")):
@@ -153,14 +158,12 @@ def _counted(pairs=None):
                 if pairs is not None:
                     own = np.concatenate([expressions[:-1].ravel(), own[pairs.value.may_hold(own)]])
                 own = np.unique(own)
-                gathered.append(own[own > 0])
-                labels.append(toxic[row])
+                gathered[int(toxic[row])].append(own[own > 0])
                 size += len(own)
                 if size > GATHERED:
-                    yield added_up(gathered, labels)
-                    gathered, labels, size = [], [], 0
-        if size:
-            yield added_up(gathered, labels)
+                    yield from added_up(gathered)
+                    size = 0
+        yield from added_up(gathered)
     return run
 
 

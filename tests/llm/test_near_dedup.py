@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import random
 import re
 
 import numpy as np
 
 from ledgerline.llm.near_dedup import HASHES, near_duplicate_groups, least_matches, signature
+from ledgerline.llm.tables import Workspace
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
@@ -45,6 +48,39 @@ def test_groups_equal_all_pairs(spark):
     assert all(r.n_shingles == len(shingles(texts[i], 4)) and r.kept == (r.component_id == i) for i, r in found.items())
 
 
+def python_steps_sharing_a_stage(plan: str) -> list[tuple[str, str]]:
+    """Pairs of Python steps, one above the other in an explained plan, without a shuffle between them."""
+    found, above = [], []
+    for line in plan.splitlines():
+        name = re.search(r"[A-Z]\w+", line)
+        if name and "==" not in line:
+            above = [(depth, step) for depth, step in above if depth < name.start()]
+            if "Exchange" in name[0]:
+                above.append((name.start(), ""))
+            elif re.search("InArrow|InPandas|EvalPython", name[0]):
+                if above and above[-1][1]:
+                    found.append((above[-1][1], name[0]))
+                above.append((name.start(), name[0]))
+    return found
+
+
+def test_no_task_needs_two_python_workers(spark, monkeypatch):
+    plans, store = [], Workspace.store
+
+    def explained(self, df, *partition_by):
+        with contextlib.redirect_stdout(io.StringIO()) as printed:
+            df.explain()
+        plans.append(printed.getvalue())
+        return store(self, df, *partition_by)
+    monkeypatch.setattr(Workspace, "store", explained)
+    # Made-up texts: every second one is a near copy of the one before.
+    texts = [" ".join(f"w{i // 2}_{k}" for k in range(60)) + " end" * (i % 2) for i in range(40)]
+    groups = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert groups.where("kept").count() == 20
+    assert sum("InArrow" in plan for plan in plans) >= 3
+    assert [python_steps_sharing_a_stage(plan) for plan in plans] == [[]] * len(plans)
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
